@@ -1,0 +1,18 @@
+"""Join helpers: broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
+    is returned unchanged and Spark plans a shuffle join (or an adaptive
+    broadcast if the runtime size turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
