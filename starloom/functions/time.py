@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 1970-01-01 00:00:00 as a zone-free timestamp.
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Day names used when a weekday is written out, Monday first.
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -26,17 +29,17 @@ def _col(c) -> Column:
 
 def from_epoch_millis(ms) -> Column:
     """Epoch milliseconds to a UTC wall-clock timestamp, milliseconds kept."""
-    return F.timestamp_add("MILLISECOND", _col(ms), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms), epoch_ntz())
 
 
 def from_epoch_whole_seconds(ms) -> Column:
     """Epoch milliseconds to a UTC wall-clock timestamp cut to the whole second."""
-    return F.timestamp_add("SECOND", F.floor(_col(ms) / 1000), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.floor(_col(ms) / 1000), epoch_ntz())
 
 
 def instant_to_utc(ts) -> Column:
     """A time-zone-aware timestamp (an instant) as its UTC wall clock."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch_ntz())
 
 
 def parse_access_log_time(s) -> Column:

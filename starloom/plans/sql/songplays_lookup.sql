@@ -1,0 +1,2 @@
+WITH {dim_songs}, {dim_artists}, {lookup_plays}
+SELECT * FROM lookup_plays

@@ -1,0 +1,2 @@
+WITH {songplays_staged}
+SELECT * FROM songplays_staged
