@@ -30,6 +30,7 @@ from starloom.operators.quality import (null_rows, orphan_rows,
                                         repeated_key_rows, violation_counts)
 from starloom.operators.topk import top_k
 from starloom.plans.common import Tables, counts_of
+from starloom.sources.files import write_partitioned
 from starloom.session import scratch_path
 
 PLAY_PAGE = "NextSong"
@@ -357,19 +358,15 @@ def build_listening_lake(events: DataFrame, catalog: DataFrame, out_dir: str) ->
     """Write songs, artists, users, time and song plays as Parquet folders (overwriting).
 
     Songs are partitioned by year and artist, time and song plays by year and
-    month; rows are clustered on the partition columns before the write so
-    each task writes few files per partition.
+    month.
     """
     spark = events.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
-    (lake_songs(catalog).repartition("year", "artist_id")
-     .write.mode("overwrite").partitionBy("year", "artist_id").parquet(paths["songs"]))
+    write_partitioned(lake_songs(catalog), paths["songs"], ["year", "artist_id"])
     lake_artists(catalog).write.mode("overwrite").parquet(paths["artists"])
     dim_users_lake(events).write.mode("overwrite").parquet(paths["users"])
-    (dim_time_lake(events).repartition("year", "month")
-     .write.mode("overwrite").partitionBy("year", "month").parquet(paths["time"]))
-    (songplays_by_title(events, catalog).repartition("year", "month")
-     .write.mode("overwrite").partitionBy("year", "month").parquet(paths["songplays"]))
+    write_partitioned(dim_time_lake(events), paths["time"], ["year", "month"])
+    write_partitioned(songplays_by_title(events, catalog), paths["songplays"], ["year", "month"])
     return counts_of(spark, paths)
 
 

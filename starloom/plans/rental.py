@@ -24,6 +24,7 @@ from starloom.operators.quality import (domain_violations, key_violations,
 from starloom.operators.topk import top_k
 from starloom.plans.common import MONEY, Tables
 from starloom.session import scratch_path
+from starloom.sources.files import write_partitioned
 
 SMALL_TABLE_BOUND = 100_000
 
@@ -400,9 +401,8 @@ def partition_payments_by_month(payments: DataFrame, out_path: str) -> DataFrame
     Returns one row per partition with its payment count and amount, read
     back from the written table.
     """
-    (payments.withColumn("year", F.year("payment_date")).withColumn("month", F.month("payment_date"))
-     .repartition("year", "month")
-     .write.mode("overwrite").partitionBy("year", "month").parquet(out_path))
+    dated = payments.withColumn("year", F.year("payment_date")).withColumn("month", F.month("payment_date"))
+    write_partitioned(dated, out_path, ["year", "month"])
     written = payments.sparkSession.read.parquet(out_path)
     return (written.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("amount")))

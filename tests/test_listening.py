@@ -40,7 +40,7 @@ def test_matches_sql(spark, tables01, odd_dir, duck01, duck_odd, name, where):
 def test_numbered_fact_matches_sql(spark, tables01, odd_dir, duck01, duck_odd, name, where):
     d, con = (tables01, duck01) if where == "sf0.01" else (odd_dir, duck_odd)
     df = NUMBERED[name](spark, d)
-    assert_matches_sql(df.drop("songplay_id"), con, reference_sql(name))
+    assert_matches_sql(df.drop("songplay_id"), con, reference_sql(f"{name}_without_ids"))
     ids = sorted(r[0] for r in df.select("songplay_id").collect())
     if name == "songplays_by_title":
         assert len(set(ids)) == len(ids)
@@ -63,7 +63,7 @@ def test_build_listening_star_lookup(spark, tables01, duck01, tmp_path):
                       ("time", "dim_time")]:
         assert_matches_sql(spark.read.parquet(f"{out}/{name}"), duck01, reference_sql(sql))
     assert_matches_sql(spark.read.parquet(f"{out}/songplays").drop("songplay_id"), duck01,
-                       reference_sql("songplays_lookup"))
+                       reference_sql("songplays_lookup_without_ids"))
     again = dict(rows_of_spark(L.run_build_listening_star_lookup(spark, tables01, out)))
     assert again == counts
 
@@ -99,7 +99,7 @@ def test_build_listening_star_staged(spark, tables01, duck01, tmp_path):
     assert counts["staging_events"] == duck01.execute("SELECT count(*) FROM listen_events").fetchall()[0][0]
     assert_matches_sql(spark.read.parquet(f"{out}/time"), duck01, reference_sql("dim_time_staged"))
     assert_matches_sql(spark.read.parquet(f"{out}/songplays").drop("songplay_id"), duck01,
-                       reference_sql("songplays_staged"))
+                       reference_sql("songplays_staged_without_ids"))
 
 
 def test_build_listening_lake(spark, tables01, duck01, tmp_path):
