@@ -111,3 +111,56 @@ def dense_key(df: DataFrame, name: str, start: int = 1, buckets: int | None = No
             F.lit(0)).alias("__off"))
     return ranked.join(F.broadcast(offsets), "__b").select(
         (F.col("__off") + F.col("__r") + F.lit(start - 1)).cast("bigint").alias(name), *cols)
+
+
+def sparse_key(df: DataFrame, name: str) -> DataFrame:
+    """Prepend a unique bigint ``name`` with gaps; no shuffle, values depend on partitioning."""
+    return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
+
+
+def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each missing column of ``defaults`` with its default value; existing columns (nulls too) stay."""
+    missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def cascade_key_update(child: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
+    """Rewrite ``column`` through ``key_map`` (columns ``old``, ``new``), as ON UPDATE CASCADE does.
+
+    Values absent from the map stay as they are; the map has one row per old key.
+    """
+    renamed = key_map.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
+    joined = child.join(renamed, child[column] == renamed["__old"], "left")
+    return joined.select(*[F.coalesce(F.col("__new"), F.col(c)).alias(c) if c == column else F.col(c)
+                           for c in child.columns])
+
+
+def delete_parents(parent: DataFrame, doomed: DataFrame, child: DataFrame, key: str,
+                   child_column: str, action: str = "restrict",
+                   required: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Delete the parent rows whose ``key`` is in ``doomed``; return (parents, children).
+
+    ``restrict`` keeps any parent still referenced by a child (as ON DELETE
+    RESTRICT refuses it); ``set_null`` deletes them all and nulls the child
+    references, which is refused for a required column.
+    """
+    gone = doomed.select(key).distinct()
+    if action == "restrict":
+        blocked = gone.join(child.select(F.col(child_column).alias(key)), key, "left_semi")
+        gone = gone.join(blocked, key, "left_anti")
+        return parent.join(gone, key, "left_anti"), child
+    if action == "set_null":
+        if required:
+            raise ValueError(f"{child_column} is required and cannot be set to null")
+        flagged = child.join(gone.select(F.col(key).alias(child_column), F.lit(True).alias("__gone")),
+                             child_column, "left")
+        nulled = flagged.select(*[F.when(F.col("__gone"), F.lit(None)).otherwise(F.col(c)).alias(c)
+                                  if c == child_column else F.col(c) for c in child.columns])
+        return parent.join(gone, key, "left_anti"), nulled
+    raise ValueError(f"unknown action {action!r}")
+
+
+def stamp_updates(target: DataFrame, updates: DataFrame, keys: Sequence[str], at, column: str = "last_update") -> DataFrame:
+    """Merge ``updates`` by ``keys``, setting ``column`` to ``at`` on every updated or added row."""
+    stamped = updates.withColumn(column, F.lit(at))
+    return merge_by_key(target, stamped.select(*target.columns), keys)

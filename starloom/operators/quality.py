@@ -62,3 +62,34 @@ def violation_counts(rules: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def range_violations(df: DataFrame, column: str, low=None, high=None) -> DataFrame:
+    """Rows whose non-null value lies outside ``[low, high]`` (either bound optional)."""
+    cond = F.lit(False)
+    if low is not None:
+        cond = cond | (F.col(column) < F.lit(low))
+    if high is not None:
+        cond = cond | (F.col(column) > F.lit(high))
+    return df.where(F.col(column).isNotNull() & cond)
+
+
+def length_violations(df: DataFrame, column: str, max_length: int) -> DataFrame:
+    """Rows whose text is longer than ``max_length`` characters (a varchar(n) rule)."""
+    return df.where(F.length(F.col(column)) > max_length)
+
+
+def has_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row, ``duplicates``: true when some key occurs more than once."""
+    return df.groupBy(*keys).count().agg(
+        F.coalesce(F.max(F.col("count") > 1), F.lit(False)).alias("duplicates"))
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count``."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.sources.tables import SCHEMAS, read_table
 from starloom.session import apply_recommended_conf
@@ -31,13 +34,31 @@ class Tables:
         raise AttributeError(name)
 
 
-def counts_of(spark: SparkSession, written: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """One row per written table: ``table_name`` and the rows read back from ``path``."""
-    parts = []
-    for name, path in written.items():
-        df = spark.read.format(fmt).load(path) if fmt != "csv" else spark.read.option("header", True).csv(path)
-        parts.append(df.groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class WriteLog:
+    """Writes tables and records how many rows each write stored.
+
+    The count is an observed metric of the writing job itself, so no table
+    is scanned a second time to report its size.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.rows: dict[str, int] = {}
+
+    def write(self, name: str, df: DataFrame, write: Callable[[DataFrame], None]) -> None:
+        obs = Observation(name)
+        write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        self.rows[name] = obs.get["rows"]
+
+    def observed(self, name: str, write: Callable[[Observation], None]) -> None:
+        """Run ``write`` with an observation it attaches itself; record its ``rows``."""
+        obs = Observation(name)
+        write(obs)
+        self.rows[name] = obs.get["rows"]
+
+    def parquet(self, name: str, df: DataFrame, path: str) -> None:
+        self.write(name, df, lambda d: d.write.mode("overwrite").parquet(path))
+
+    def counts(self) -> DataFrame:
+        """One row per written table: ``table_name`` and ``row_count``."""
+        return self.spark.createDataFrame(list(self.rows.items()), "table_name string, row_count bigint")

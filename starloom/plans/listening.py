@@ -29,7 +29,7 @@ from starloom.operators.keys import By, dense_key, first_per_key, last_per_key
 from starloom.operators.quality import (null_rows, orphan_rows,
                                         repeated_key_rows, violation_counts)
 from starloom.operators.topk import top_k
-from starloom.plans.common import Tables, counts_of
+from starloom.plans.common import Tables, WriteLog
 from starloom.sources.files import write_partitioned
 from starloom.session import scratch_path
 
@@ -159,14 +159,14 @@ def build_listening_star_lookup(events: DataFrame, catalog: DataFrame, out_dir:
     """
     spark = events.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
-    dim_songs(catalog).write.mode("overwrite").parquet(paths["songs"])
-    dim_artists(catalog).write.mode("overwrite").parquet(paths["artists"])
-    dim_users(events).write.mode("overwrite").parquet(paths["users"])
-    dim_time(events).write.mode("overwrite").parquet(paths["time"])
+    log = WriteLog(spark)
+    log.parquet("songs", dim_songs(catalog), paths["songs"])
+    log.parquet("artists", dim_artists(catalog), paths["artists"])
+    log.parquet("users", dim_users(events), paths["users"])
+    log.parquet("time", dim_time(events), paths["time"])
     songs, artists = spark.read.parquet(paths["songs"]), spark.read.parquet(paths["artists"])
-    (dense_key(lookup_plays(events, songs, artists), "songplay_id")
-     .write.mode("overwrite").parquet(paths["songplays"]))
-    return counts_of(spark, paths)
+    log.parquet("songplays", dense_key(lookup_plays(events, songs, artists), "songplay_id"), paths["songplays"])
+    return log.counts()
 
 
 def star_violations(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -302,16 +302,17 @@ def build_listening_star_staged(events: DataFrame, catalog: DataFrame, out_dir:
     spark = events.sparkSession
     names = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time")
     paths = {name: f"{out_dir}/{name}" for name in names}
-    stage_listen_events(events).write.mode("overwrite").parquet(paths["staging_events"])
-    stage_song_catalog(catalog).write.mode("overwrite").parquet(paths["staging_songs"])
+    log = WriteLog(spark)
+    log.parquet("staging_events", stage_listen_events(events), paths["staging_events"])
+    log.parquet("staging_songs", stage_song_catalog(catalog), paths["staging_songs"])
     staged_events = spark.read.parquet(paths["staging_events"])
     staged_songs = spark.read.parquet(paths["staging_songs"])
-    songplays_staged_from(staged_events, staged_songs).write.mode("overwrite").parquet(paths["songplays"])
-    dim_users_staged_from(staged_events).write.mode("overwrite").parquet(paths["users"])
-    staged_songs_table(staged_songs).write.mode("overwrite").parquet(paths["songs"])
-    staged_artists_table(staged_songs).write.mode("overwrite").parquet(paths["artists"])
-    dim_time_staged_from(spark.read.parquet(paths["songplays"])).write.mode("overwrite").parquet(paths["time"])
-    return counts_of(spark, paths)
+    log.parquet("songplays", songplays_staged_from(staged_events, staged_songs), paths["songplays"])
+    log.parquet("users", dim_users_staged_from(staged_events), paths["users"])
+    log.parquet("songs", staged_songs_table(staged_songs), paths["songs"])
+    log.parquet("artists", staged_artists_table(staged_songs), paths["artists"])
+    log.parquet("time", dim_time_staged_from(spark.read.parquet(paths["songplays"])), paths["time"])
+    return log.counts()
 
 
 # --- lake profile -----------------------------------------------------------
@@ -360,14 +361,15 @@ def build_listening_lake(events: DataFrame, catalog: DataFrame, out_dir: str) ->
     Songs are partitioned by year and artist, time and song plays by year and
     month.
     """
-    spark = events.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
-    write_partitioned(lake_songs(catalog), paths["songs"], ["year", "artist_id"])
-    lake_artists(catalog).write.mode("overwrite").parquet(paths["artists"])
-    dim_users_lake(events).write.mode("overwrite").parquet(paths["users"])
-    write_partitioned(dim_time_lake(events), paths["time"], ["year", "month"])
-    write_partitioned(songplays_by_title(events, catalog), paths["songplays"], ["year", "month"])
-    return counts_of(spark, paths)
+    log = WriteLog(events.sparkSession)
+    log.write("songs", lake_songs(catalog), lambda d: write_partitioned(d, paths["songs"], ["year", "artist_id"]))
+    log.parquet("artists", lake_artists(catalog), paths["artists"])
+    log.parquet("users", dim_users_lake(events), paths["users"])
+    log.write("time", dim_time_lake(events), lambda d: write_partitioned(d, paths["time"], ["year", "month"]))
+    log.write("songplays", songplays_by_title(events, catalog),
+              lambda d: write_partitioned(d, paths["songplays"], ["year", "month"]))
+    return log.counts()
 
 
 # --- entry points -----------------------------------------------------------

@@ -16,7 +16,9 @@ Layout under the output folder:
 * ``user_candidates/<file>/`` - each user's first play within the file,
   with its position in event order; ``users`` is the first candidate per
   user over all committed files, so a late-arriving earlier play still wins;
-* ``_commits/<file>/`` - the commit record: file name and rows read.
+* ``_commits/<file>/`` - the commit record: file name and rows read;
+* ``_landing/`` - the event log partitioned by file, written once, so each
+  step reads only its own file instead of scanning the whole log.
 
 Folders whose names start with ``_`` are skipped by table scans.
 """
@@ -29,10 +31,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.time import from_epoch_millis
 from starloom.operators.keys import By, dense_key, first_per_key
 from starloom.plans import listening as L
 from starloom.plans.common import Tables
 from starloom.session import scratch_path
+from starloom.sources.files import write_partitioned
 
 FILE_ID_SHIFT = 40
 
@@ -68,6 +72,8 @@ def load_file(events: DataFrame, log_file: str, out_dir: str, file_number: int,
     spark = events.sparkSession
     folder = file_folder(log_file)
     batch = events.where(F.col("log_file") == log_file)
+    stats = batch.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).collect()[0]
+    rows_read, first_ts, last_ts = stats[0], stats[1], stats[2]
     songs, artists = spark.read.parquet(f"{out_dir}/songs"), spark.read.parquet(f"{out_dir}/artists")
 
     plays = L.lookup_plays(batch, songs, artists)
@@ -82,13 +88,12 @@ def load_file(events: DataFrame, log_file: str, out_dir: str, file_number: int,
     if committed:
         # only committed files count: a folder left by an interrupted attempt is rewritten
         known = spark.read.parquet(*[f"{out_dir}/time/{file_folder(f)}" for f in committed])
-        bounds = new_times.agg(F.min("start_time"), F.max("start_time")).collect()[0]
-        if bounds[0] is not None:
-            known = known.where(F.col("start_time").between(bounds[0], bounds[1]))
+        if first_ts is not None:
+            known = known.where(F.col("start_time").between(
+                from_epoch_millis(F.lit(first_ts)), from_epoch_millis(F.lit(last_ts))))
         new_times = new_times.join(known.select("start_time"), "start_time", "left_anti")
     new_times.write.mode("overwrite").parquet(f"{out_dir}/time/{folder}")
 
-    rows_read = batch.count()
     spark.createDataFrame([(log_file, rows_read, True)], "log_file string, rows_read bigint, loaded boolean") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_commits/{folder}")
 
@@ -106,6 +111,11 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
         L.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_dir}/artists")
         spark.createDataFrame([(True,)], "loaded boolean").write.mode("overwrite").parquet(f"{out_dir}/_catalog")
 
+    landing = f"{out_dir}/_landing"
+    if _read_parts(spark, f"{out_dir}/_landed") is None:
+        write_partitioned(events, landing, ["log_file"])
+        spark.createDataFrame([(True,)], "landed boolean").write.mode("overwrite").parquet(f"{out_dir}/_landed")
+    events = spark.read.schema(events.schema).parquet(landing)
     all_files = [r[0] for r in events.select("log_file").distinct().orderBy("log_file").collect()]
     done = committed_files(spark, out_dir)
     finished = {r[0] for r in done.select("log_file").collect()} if done is not None else set()

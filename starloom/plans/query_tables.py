@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.clustered import key_lookup, write_clustered
 from starloom.operators.keys import By, last_per_key
-from starloom.plans.common import Tables, counts_of
+from starloom.plans.common import Tables, WriteLog
 from starloom.session import scratch_path
 
 EXTRACT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
@@ -91,19 +91,18 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
     """Extract to CSV, read it back, write the three keyed tables; return row counts."""
     spark = events.sparkSession
     extract_path = f"{out_dir}/event_extract"
-    write_extract_csv(extract_with_order(events), extract_path)
+    log = WriteLog(spark)
+    log.write("event_extract", extract_with_order(events), lambda d: write_extract_csv(d, extract_path))
     extract = read_extract_csv(spark, extract_path)
     tables = {
         "session_songs": (session_item_song(extract), SESSION_SONGS),
         "user_songs": (user_session_playlist(extract), USER_SONGS),
         "app_history": (song_listeners(extract), APP_HISTORY),
     }
-    paths = {}
     for name, (df, design) in tables.items():
-        paths[name] = f"{out_dir}/{name}"
-        write_clustered(df, paths[name], design["partition_key"], design["clustering"])
-    counts = counts_of(spark, {"event_extract": extract_path}, fmt="csv")
-    return counts.unionByName(counts_of(spark, paths))
+        log.observed(name, lambda obs, df=df, design=design, name=name: write_clustered(
+            df, f"{out_dir}/{name}", design["partition_key"], design["clustering"], observation=obs))
+    return log.counts()
 
 
 # --- lookups ----------------------------------------------------------------

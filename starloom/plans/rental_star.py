@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.quality import key_violations
 from starloom.operators.topk import top_k
-from starloom.plans.common import MONEY, Tables, counts_of
+from starloom.plans.common import MONEY, Tables, WriteLog
 from starloom.session import scratch_path
 
 AS_OF = dt.date(2020, 3, 1)
@@ -158,15 +158,11 @@ def build_rental_star(star: RentalStar, out_dir: str) -> DataFrame:
         bad = key_violations(df, keys).limit(1).count()
         if bad:
             raise ValueError(f"{name}: key {keys} is null or repeated")
-    written = {}
+    log = WriteLog(star.t.spark)
     for name, (df, _) in dims.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    path = f"{out_dir}/fact_sales"
-    star.fact_sales.write.mode("overwrite").parquet(path)
-    written["fact_sales"] = path
-    return counts_of(star.t.spark, written)
+        log.parquet(name, df, f"{out_dir}/{name}")
+    log.parquet("fact_sales", star.fact_sales, f"{out_dir}/fact_sales")
+    return log.counts()
 
 
 # --- OLAP on the star -----------------------------------------------------

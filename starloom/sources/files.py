@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -67,3 +68,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to the Parquet table at ``path``; duplicates are kept."""
     df.write.mode("append").parquet(path)
+
+
+def read_json(spark: SparkSession, pattern: str, schema: str | None = None) -> DataFrame:
+    """JSON lines matching a path or glob (local or object store); schema inferred when not given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.json(pattern)
+
+
+def stage_json_by_paths(lines: DataFrame, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed columns from raw JSON text lines through a JSON-path list.
+
+    ``paths`` maps each output column to (JSON path, type); a value that does
+    not convert becomes null instead of failing the load.
+    """
+    return lines.select(*[F.get_json_object(F.col("value"), p).try_cast(t).alias(c)
+                          for c, (p, t) in paths.items()])
