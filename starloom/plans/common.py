@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.tables import SCHEMAS, read_table
@@ -35,30 +35,38 @@ class Tables:
 
 
 class WriteLog:
-    """Writes tables and records how many rows each write stored.
+    """Writes tables and reports how many rows each one holds.
 
-    The count is an observed metric of the writing job itself, so no table
-    is scanned a second time to report its size.
+    Counts are read back from the written tables after the writes, so they
+    report what storage holds.  (Observed metrics would save the scan, but an
+    observation left in a session can break later jobs that serialise it.)
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.rows: dict[str, int] = {}
+        self.paths: dict[str, tuple[str, str]] = {}
 
-    def write(self, name: str, df: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        obs = Observation(name)
-        write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        self.rows[name] = obs.get["rows"]
-
-    def observed(self, name: str, write: Callable[[Observation], None]) -> None:
-        """Run ``write`` with an observation it attaches itself; record its ``rows``."""
-        obs = Observation(name)
-        write(obs)
-        self.rows[name] = obs.get["rows"]
+    def write(self, name: str, df: DataFrame, write: Callable[[DataFrame], None], path: str,
+              fmt: str = "parquet") -> None:
+        write(df)
+        self.paths[name] = (path, fmt)
 
     def parquet(self, name: str, df: DataFrame, path: str) -> None:
-        self.write(name, df, lambda d: d.write.mode("overwrite").parquet(path))
+        self.write(name, df, lambda d: d.write.mode("overwrite").parquet(path), path)
+
+    def written(self, name: str, path: str, fmt: str = "parquet") -> None:
+        """Record a table written by other means."""
+        self.paths[name] = (path, fmt)
 
     def counts(self) -> DataFrame:
-        """One row per written table: ``table_name`` and ``row_count``."""
-        return self.spark.createDataFrame(list(self.rows.items()), "table_name string, row_count bigint")
+        """One row per written table: ``table_name`` and ``row_count``, in one job."""
+        parts = []
+        for name, (path, fmt) in self.paths.items():
+            reader = self.spark.read.option("header", True) if fmt == "csv" else self.spark.read
+            df = reader.format(fmt).load(path)
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit(name).alias("table_name"), "row_count"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

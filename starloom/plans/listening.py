@@ -72,7 +72,9 @@ def dim_songs(catalog: DataFrame) -> DataFrame:
 def dim_artists(catalog: DataFrame) -> DataFrame:
     """One row per artist id, taken from the artist's first catalog row."""
     rows = catalog.where(F.col("artist_id").isNotNull())
-    order = [By(c) for c in ("song_id", "title", "year", "duration", "artist_name", "artist_location")]
+    # the last two keys only make the pick deterministic when the named order ties
+    order = [By(c) for c in ("song_id", "title", "year", "duration", "artist_name", "artist_location",
+                             "artist_latitude", "artist_longitude")]
     first = first_per_key(rows, ["artist_id"], order)
     return first.select(
         "artist_id",
@@ -363,12 +365,14 @@ def build_listening_lake(events: DataFrame, catalog: DataFrame, out_dir: str) ->
     """
     paths = {name: f"{out_dir}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
     log = WriteLog(events.sparkSession)
-    log.write("songs", lake_songs(catalog), lambda d: write_partitioned(d, paths["songs"], ["year", "artist_id"]))
+    log.write("songs", lake_songs(catalog), lambda d: write_partitioned(d, paths["songs"], ["year", "artist_id"]),
+              paths["songs"])
     log.parquet("artists", lake_artists(catalog), paths["artists"])
     log.parquet("users", dim_users_lake(events), paths["users"])
-    log.write("time", dim_time_lake(events), lambda d: write_partitioned(d, paths["time"], ["year", "month"]))
+    log.write("time", dim_time_lake(events), lambda d: write_partitioned(d, paths["time"], ["year", "month"]),
+              paths["time"])
     log.write("songplays", songplays_by_title(events, catalog),
-              lambda d: write_partitioned(d, paths["songplays"], ["year", "month"]))
+              lambda d: write_partitioned(d, paths["songplays"], ["year", "month"]), paths["songplays"])
     return log.counts()
 
 

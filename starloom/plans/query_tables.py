@@ -92,7 +92,8 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
     spark = events.sparkSession
     extract_path = f"{out_dir}/event_extract"
     log = WriteLog(spark)
-    log.write("event_extract", extract_with_order(events), lambda d: write_extract_csv(d, extract_path))
+    log.write("event_extract", extract_with_order(events), lambda d: write_extract_csv(d, extract_path),
+              extract_path, fmt="csv")
     extract = read_extract_csv(spark, extract_path)
     tables = {
         "session_songs": (session_item_song(extract), SESSION_SONGS),
@@ -100,8 +101,8 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
         "app_history": (song_listeners(extract), APP_HISTORY),
     }
     for name, (df, design) in tables.items():
-        log.observed(name, lambda obs, df=df, design=design, name=name: write_clustered(
-            df, f"{out_dir}/{name}", design["partition_key"], design["clustering"], observation=obs))
+        write_clustered(df, f"{out_dir}/{name}", design["partition_key"], design["clustering"])
+        log.written(name, f"{out_dir}/{name}")
     return log.counts()
 
 

@@ -5,7 +5,8 @@ dim_artists AS (
   FROM (
     SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY song_id ASC NULLS FIRST, title ASC NULLS FIRST,
                                  year ASC NULLS FIRST, duration ASC NULLS FIRST, artist_name ASC NULLS FIRST,
-                                 artist_location ASC NULLS FIRST) AS rn
+                                 artist_location ASC NULLS FIRST, artist_latitude ASC NULLS FIRST,
+                                 artist_longitude ASC NULLS FIRST) AS rn
     FROM song_catalog WHERE artist_id IS NOT NULL)
   WHERE rn = 1
 )
