@@ -109,12 +109,14 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
     if _read_parts(spark, f"{out_dir}/_catalog") is None:
         L.dim_songs(catalog).write.mode("overwrite").parquet(f"{out_dir}/songs")
         L.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_dir}/artists")
-        spark.createDataFrame([(True,)], "loaded boolean").write.mode("overwrite").parquet(f"{out_dir}/_catalog")
+        spark.createDataFrame([(True,)], "loaded boolean").coalesce(1).write.mode("overwrite").parquet(
+            f"{out_dir}/_catalog")
 
     landing = f"{out_dir}/_landing"
     if _read_parts(spark, f"{out_dir}/_landed") is None:
         write_partitioned(events, landing, ["log_file"])
-        spark.createDataFrame([(True,)], "landed boolean").write.mode("overwrite").parquet(f"{out_dir}/_landed")
+        spark.createDataFrame([(True,)], "landed boolean").coalesce(1).write.mode("overwrite").parquet(
+            f"{out_dir}/_landed")
     events = spark.read.schema(events.schema).parquet(landing)
     all_files = [r[0] for r in events.select("log_file").distinct().orderBy("log_file").collect()]
     done = committed_files(spark, out_dir)
