@@ -44,28 +44,29 @@ class WriteLog:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.paths: dict[str, tuple[str, str]] = {}
+        self.readers: dict[str, Callable[[], DataFrame]] = {}
 
-    def write(self, name: str, df: DataFrame, write: Callable[[DataFrame], None], path: str,
-              fmt: str = "parquet") -> None:
+    def write(self, name: str, df: DataFrame, write: Callable[[DataFrame], None], path: str) -> None:
+        """Write a Parquet table with ``write`` (which may partition it)."""
         write(df)
-        self.paths[name] = (path, fmt)
+        self.written(name, path)
 
     def parquet(self, name: str, df: DataFrame, path: str) -> None:
         self.write(name, df, lambda d: d.write.mode("overwrite").parquet(path), path)
 
-    def written(self, name: str, path: str, fmt: str = "parquet") -> None:
-        """Record a table written by other means."""
-        self.paths[name] = (path, fmt)
+    def written(self, name: str, path: str, reader: Callable[[], DataFrame] | None = None) -> None:
+        """Record a table written by other means; ``reader`` reads it back (Parquet by default).
+
+        Counting needs no partition columns, so Parquet files are listed
+        without partition discovery.
+        """
+        self.readers[name] = reader or (
+            lambda: self.spark.read.option("recursiveFileLookup", True).parquet(path))
 
     def counts(self) -> DataFrame:
         """One row per written table: ``table_name`` and ``row_count``, in one job."""
-        parts = []
-        for name, (path, fmt) in self.paths.items():
-            reader = self.spark.read.option("header", True) if fmt == "csv" else self.spark.read
-            df = reader.format(fmt).load(path)
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("table_name"), "row_count"))
+        parts = [read().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                 for name, read in self.readers.items()]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -115,8 +115,13 @@ def song_matches(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 def lookup_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per distinct play with its song and artist ids looked up, or null."""
+    return lookup_plays_in(events, song_matches(songs, artists))
+
+
+def lookup_plays_in(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """As :func:`lookup_plays`, against a prepared :func:`song_matches` table."""
     distinct_plays = plays(events).distinct()
-    matched = distinct_plays.join(song_matches(songs, artists), ["song", "length", "artist"], "left")
+    matched = distinct_plays.join(matches, ["song", "length", "artist"], "left")
     return matched.select(
         from_epoch_millis("ts").alias("start_time"),
         numeric_user_id().alias("user_id"),

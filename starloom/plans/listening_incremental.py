@@ -9,7 +9,8 @@ file).
 
 Layout under the output folder:
 
-* ``songs``, ``artists`` - loaded once from the catalog before any events;
+* ``songs``, ``artists`` - loaded once from the catalog before any events,
+  with ``_matches``, the song lookup table every file's plays are matched in;
 * ``songplays/<file>/`` and ``time/<file>/`` - one folder per committed
   file; a file's folder is overwritten if the file is loaded again after a
   stop, so a re-run never doubles rows;
@@ -74,9 +75,7 @@ def load_file(events: DataFrame, log_file: str, out_dir: str, file_number: int,
     batch = events.where(F.col("log_file") == log_file)
     stats = batch.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).collect()[0]
     rows_read, first_ts, last_ts = stats[0], stats[1], stats[2]
-    songs, artists = spark.read.parquet(f"{out_dir}/songs"), spark.read.parquet(f"{out_dir}/artists")
-
-    plays = L.lookup_plays(batch, songs, artists)
+    plays = L.lookup_plays_in(batch, spark.read.parquet(f"{out_dir}/_matches"))
     numbered = dense_key(plays, "songplay_id", start=1).withColumn(
         "songplay_id", F.col("songplay_id") + F.lit(file_number << FILE_ID_SHIFT))
     numbered.select("songplay_id", *L.FACT_COLUMNS).write.mode("overwrite").parquet(
@@ -109,6 +108,8 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
     if _read_parts(spark, f"{out_dir}/_catalog") is None:
         L.dim_songs(catalog).write.mode("overwrite").parquet(f"{out_dir}/songs")
         L.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_dir}/artists")
+        songs, artists = spark.read.parquet(f"{out_dir}/songs"), spark.read.parquet(f"{out_dir}/artists")
+        L.song_matches(songs, artists).write.mode("overwrite").parquet(f"{out_dir}/_matches")
         spark.createDataFrame([(True,)], "loaded boolean").coalesce(1).write.mode("overwrite").parquet(
             f"{out_dir}/_catalog")
 

@@ -92,8 +92,8 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
     spark = events.sparkSession
     extract_path = f"{out_dir}/event_extract"
     log = WriteLog(spark)
-    log.write("event_extract", extract_with_order(events), lambda d: write_extract_csv(d, extract_path),
-              extract_path, fmt="csv")
+    write_extract_csv(extract_with_order(events), extract_path)
+    log.written("event_extract", extract_path, lambda: read_extract_csv(spark, extract_path))
     extract = read_extract_csv(spark, extract_path)
     tables = {
         "session_songs": (session_item_song(extract), SESSION_SONGS),
