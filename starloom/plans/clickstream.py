@@ -153,10 +153,16 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def approx_listeners_per_song(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per (song, artist) with HyperLogLog++ sketches."""
+def approx_listeners_per_song(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct listeners per (song, artist) with HyperLogLog sketches.
+
+    A sketch with ``2**lg_k`` buckets (about 0.8% relative error at 14) is
+    built per group in the partial aggregation and merged after the shuffle.
+    Small groups keep a compact exact list until they grow, so memory follows
+    the data, unlike fixed dense registers for every group.
+    """
     return (plays(events).where(known_user()).groupBy("song", "artist")
-            .agg(F.approx_count_distinct("userId", rsd).alias("listeners")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).alias("listeners")))
 
 
 def approx_play_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -97,9 +97,10 @@ def largest_responses(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_k(sized, order, k).select("host", "endpoint", "size")
 
 
-def approx_distinct_hosts_per_day(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hosts_per_day(requests: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct hosts per UTC day from mergeable HyperLogLog sketches (~0.8% error)."""
     return (requests.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("host", rsd).alias("hosts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).alias("hosts")))
 
 
 def requests_per_hour(requests: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.clustered import key_lookup, write_clustered
 from starloom.plans import query_tables as Q
-from starloom.plans.common import Tables
 from starloom.plans.reference_sql import reference_sql
 from tests.compare import assert_matches_sql, rows_of_spark
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.plans import rental as r
 from starloom.plans.common import Tables
 from starloom.plans.reference_sql import reference_sql
-from tests.compare import assert_matches_sql, rows_of_spark
+from tests.compare import assert_matches_sql
 
 QUERIES = {
     "payment_period": r.run_payment_period,

@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 
 from starloom.plans import weblog as W
-from starloom.plans.common import Tables
 from starloom.plans.reference_sql import reference_sql
 from tests.compare import assert_matches_sql, rows_of_spark
 
