@@ -46,7 +46,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+# Writer options for tables split into many tiny partition files: with a row
+# or a few per file, compression and dictionary pages cost more than they save.
+TINY_FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
+                      options: dict[str, str] | None = None) -> None:
     """Replace ``path`` with a Parquet table partitioned by ``columns``.
 
     Rows are hash-partitioned on the partition columns into as many tasks as
@@ -56,7 +62,7 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (df.repartition(n, *columns).sortWithinPartitions(*columns)
-     .write.mode("overwrite").partitionBy(*columns).parquet(path))
+     .write.mode("overwrite").options(**(options or {})).partitionBy(*columns).parquet(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
