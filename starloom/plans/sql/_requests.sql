@@ -10,6 +10,6 @@ requests AS (
          CAST(r.code AS INTEGER) AS response_code,
          CASE WHEN r.size = '-' THEN CAST(0 AS BIGINT)
               WHEN regexp_full_match(r.size, '[0-9]+') THEN TRY_CAST(r.size AS BIGINT) END AS size,
-         CAST(try_strptime(r.date_time, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) AS ts
+         timezone('UTC', try_strptime(r.date_time, '%d/%b/%Y:%H:%M:%S %z')) AS ts
   FROM matched WHERE ok
 )
