@@ -167,6 +167,8 @@ def _stored(spark, tables_dir, name, build, design):
 def run_session_item_lookup(spark, tables_dir):
     events, path = _stored(spark, tables_dir, "session_songs", session_item_song, SESSION_SONGS)
     first = first_play_of(events, HOT_LISTENER)
+    if first is None:
+        return spark.read.parquet(path).select("artist", "song", "length").limit(0)
     return session_item_lookup(spark, path, first["sessionId"], first["itemInSession"])
 
 
@@ -180,4 +182,6 @@ def run_playlist_lookup(spark, tables_dir):
 def run_song_listeners_lookup(spark, tables_dir):
     events, path = _stored(spark, tables_dir, "app_history", song_listeners, APP_HISTORY)
     first = first_play_of(events, HOT_LISTENER)
+    if first is None:
+        return spark.read.parquet(path).select("userId", "firstName", "lastName").limit(0)
     return song_listeners_lookup(spark, path, first["song"])
