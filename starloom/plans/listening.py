@@ -148,13 +148,16 @@ def play_history(events: DataFrame, catalog: DataFrame, k: int = 1000) -> DataFr
     return top_k(joined.select("start_time", "first_name", "last_name", "title", "name"), order, k)
 
 
-def lookup_star(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+def lookup_star(events: DataFrame, catalog: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
+    """The five lookup-profile tables; ``numbered=False`` leaves out the play ids (for checks)."""
+    songs, artists = dim_songs(catalog), dim_artists(catalog)
+    plays_ = lookup_plays(events, songs, artists)
     return {
-        "songs": dim_songs(catalog),
-        "artists": dim_artists(catalog),
+        "songs": songs,
+        "artists": artists,
         "users": dim_users(events),
         "time": dim_time(events),
-        "songplays": songplays_lookup(events, catalog),
+        "songplays": dense_key(plays_, "songplay_id") if numbered else plays_,
     }
 
 
@@ -419,7 +422,7 @@ def run_build_listening_star_lookup(spark, tables_dir, out_dir: str | None = Non
 
 
 def run_listening_star_checks(spark, tables_dir):
-    return listening_star_checks(lookup_star(*_inputs(spark, tables_dir)))
+    return listening_star_checks(lookup_star(*_inputs(spark, tables_dir), numbered=False))
 
 
 def run_upsert_user_levels(spark, tables_dir, out_path: str | None = None):
