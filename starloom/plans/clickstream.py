@@ -172,6 +172,36 @@ def approx_play_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> D
             .select("level", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per day, how many sessions went Home, then to a play, then to a thumbs-up.
+
+    A session is a known user's (userId, sessionId); its day is the UTC date
+    of its first event.  A step counts when it happens at or after the first
+    time of the step before it.  Each step is one grouped aggregate per
+    session joined to the next, so a long session never has to be collected.
+    """
+    keys = ["userId", "sessionId"]
+    rows = events.where(known_user() & F.col("sessionId").isNotNull()).select(*keys, "ts", "page")
+    first = rows.groupBy(*keys).agg(
+        F.min("ts").alias("start"),
+        F.min(F.when(F.col("page") == HOME_PAGE, F.col("ts"))).alias("home_ts"))
+    played = (rows.where(F.col("page") == PLAY_PAGE).join(first.where(F.col("home_ts").isNotNull()), keys)
+              .where(F.col("ts") >= F.col("home_ts")).groupBy(*keys).agg(F.min("ts").alias("play_ts")))
+    liked = (rows.where(F.col("page") == "Thumbs Up").join(played, keys)
+             .where(F.col("ts") >= F.col("play_ts")).select(*keys).distinct().withColumn("liked", F.lit(1)))
+    sessions = (first.join(played, keys, "left").join(liked, keys, "left")
+                .select(F.to_date(F.timestamp_add("MILLISECOND", F.col("start"),
+                                                  F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))).alias("day"),
+                        F.col("home_ts").isNotNull().cast("int").alias("home"),
+                        F.col("play_ts").isNotNull().cast("int").alias("play"),
+                        F.col("liked").isNotNull().cast("int").alias("liked")))
+    return sessions.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("home").cast("bigint").alias("home"),
+        F.sum("play").cast("bigint").alias("home_then_play"),
+        F.sum("liked").cast("bigint").alias("home_then_play_then_thumbs_up"))
+
+
 # --- entry points -----------------------------------------------------------
 
 def _events(spark, tables_dir) -> DataFrame:
@@ -240,3 +270,7 @@ def run_approx_listeners_per_song(spark, tables_dir):
 
 def run_approx_play_length_quantiles(spark, tables_dir):
     return approx_play_length_quantiles(_events(spark, tables_dir))
+
+
+def run_session_funnel(spark, tables_dir):
+    return session_funnel(_events(spark, tables_dir))

@@ -19,6 +19,7 @@ QUERIES = {
     "songs_between_home_visits": C.run_songs_between_home_visits,
     "describe_play_lengths": C.run_describe_play_lengths,
     "dedupe_events": C.run_dedupe_events,
+    "session_funnel": C.run_session_funnel,
 }
 ORDERED = {"distinct_pages", "plays_per_hour"}
 
