@@ -202,6 +202,25 @@ def session_funnel(events: DataFrame) -> DataFrame:
         F.sum("liked").cast("bigint").alias("home_then_play_then_thumbs_up"))
 
 
+def play_streaks(events: DataFrame) -> DataFrame:
+    """Per known user: the longest run of consecutive UTC days with at least one play.
+
+    Plays are first reduced to distinct (user, day) pairs, so the per-user
+    window that numbers a user's days holds at most one row per calendar day,
+    whatever the user's volume.  Days minus their rank are constant within a
+    run (gaps and islands).
+    """
+    day = F.to_date(F.timestamp_add("MILLISECOND", F.col("ts"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    days = plays(events).where(known_user()).select("userId", day.alias("day")).distinct()
+    ranked = days.withColumn("__run", F.date_sub(F.col("day"), F.row_number().over(
+        Window.partitionBy("userId").orderBy("day")).cast("int")))
+    runs = ranked.groupBy("userId", "__run").agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"))
+    best = runs.groupBy("userId").agg(
+        F.max(F.struct(F.col("days"), (-F.datediff(F.col("first_day"), F.lit("1970-01-01"))).alias("neg"),
+                       F.col("first_day"))).alias("b"))
+    return best.select("userId", F.col("b.days").alias("longest_streak_days"), F.col("b.first_day").alias("streak_start"))
+
+
 # --- entry points -----------------------------------------------------------
 
 def _events(spark, tables_dir) -> DataFrame:
@@ -274,3 +293,7 @@ def run_approx_play_length_quantiles(spark, tables_dir):
 
 def run_session_funnel(spark, tables_dir):
     return session_funnel(_events(spark, tables_dir))
+
+
+def run_play_streaks(spark, tables_dir):
+    return play_streaks(_events(spark, tables_dir))

@@ -20,6 +20,7 @@ QUERIES = {
     "describe_play_lengths": C.run_describe_play_lengths,
     "dedupe_events": C.run_dedupe_events,
     "session_funnel": C.run_session_funnel,
+    "play_streaks": C.run_play_streaks,
 }
 ORDERED = {"distinct_pages", "plays_per_hour"}
 
