@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.calendar import interval_excess
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import merge_by_key
 from starloom.operators.quality import (domain_violations, key_violations,
@@ -250,9 +251,8 @@ def customer_balance(renters, rentals, film_copies, films, payments,
             .join(films.select("film_id", "rental_rate", "rental_duration"), "film_id")
             .select("customer_id",
                     (F.col("rental_rate")
-                     + F.when(F.col("return_date").isNull(), F.lit(0)).otherwise(
-                         F.greatest(F.timestamp_diff("DAY", F.col("rental_date"), F.col("return_date"))
-                                    - F.col("rental_duration"), F.lit(0)))).alias("fee"))
+                     + F.coalesce(interval_excess("rental_date", "return_date", "rental_duration"),
+                                  F.lit(0))).alias("fee"))
             .groupBy("customer_id").agg(F.sum("fee").alias("fees")))
     paid = (payments.where(F.col("payment_date") <= at)
             .groupBy("customer_id").agg(F.sum("amount").alias("paid")))

@@ -88,3 +88,15 @@ def test_time_functions(spark):
 def test_sql_event_hour(spark):
     register_sql_functions(spark)
     assert spark.sql("SELECT event_hour(1541037989035L)").collect()[0][0] == 2
+
+
+def test_calendar_functions(spark):
+    from starloom.functions.calendar import (as_date, clock_value, interval_excess, month_end,
+                                             month_start_before)
+    df = spark.createDataFrame([(dt.datetime(2020, 1, 15, 10, 0), dt.datetime(2020, 1, 22, 9, 0)),
+                                (None, None)], "a timestamp_ntz, b timestamp_ntz")
+    rows = df.select(as_date("a"), month_end("a"), month_start_before("a", 3), interval_excess("a", "b", 3),
+                     clock_value(dt.datetime(2020, 3, 1))).collect()
+    assert tuple(rows[0]) == (dt.date(2020, 1, 15), dt.date(2020, 1, 31), dt.date(2019, 10, 1), 3,
+                              dt.datetime(2020, 3, 1))
+    assert tuple(rows[1])[:4] == (None, None, None, None)
