@@ -221,6 +221,39 @@ def play_streaks(events: DataFrame) -> DataFrame:
     return best.select("userId", F.col("b.days").alias("longest_streak_days"), F.col("b.first_day").alias("streak_start"))
 
 
+def level_changes(events: DataFrame, slot_ms: int = HOUR_MS) -> DataFrame:
+    """Each switch of a known user between subscription levels, with the time it was first seen.
+
+    Events are ordered by (ts, sessionId with nulls last, itemInSession,
+    level); a change is an event whose level differs from the user's previous
+    event.  Like :func:`marker_phase`, the user's history is cut into time
+    slots: changes inside a slot come from a window over (user, slot), and
+    changes between slots from a window over the per-slot first and last
+    levels, at most one row per slot of the user's time span.
+    """
+    rows = (events.where(known_user() & F.col("level").isNotNull())
+            .select("userId", "ts", "sessionId", "itemInSession", "level").distinct()
+            .withColumn("__slot", F.floor(F.col("ts") / F.lit(slot_ms))))
+    order = [F.col("ts"), F.col("sessionId").asc_nulls_last(), F.col("itemInSession"), F.col("level")]
+    prev = F.lag("level").over(Window.partitionBy("userId", "__slot").orderBy(*order))
+    inside = (rows.withColumn("__prev", prev)
+              .where(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("level")))
+              .select("userId", "ts", F.col("__prev").alias("from_level"), F.col("level").alias("to_level")))
+    position = F.struct(F.col("ts"), F.col("sessionId").isNull().alias("s_null"), F.col("sessionId"),
+                        F.col("itemInSession"), F.col("level"))
+    slots = rows.groupBy("userId", "__slot").agg(
+        F.min(position).alias("first"), F.max(position).alias("last"))
+    before = F.lag(F.col("last.level")).over(Window.partitionBy("userId").orderBy("__slot"))
+    between = (slots.withColumn("__prev", before)
+               .where(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("first.level")))
+               .select("userId", F.col("first.ts").alias("ts"), F.col("__prev").alias("from_level"),
+                       F.col("first.level").alias("to_level")))
+    changes = inside.unionByName(between)
+    return changes.select("userId", F.timestamp_add("MILLISECOND", F.col("ts"),
+                                                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+                          .alias("changed_at"), "from_level", "to_level")
+
+
 # --- entry points -----------------------------------------------------------
 
 def _events(spark, tables_dir) -> DataFrame:
@@ -297,3 +330,7 @@ def run_session_funnel(spark, tables_dir):
 
 def run_play_streaks(spark, tables_dir):
     return play_streaks(_events(spark, tables_dir))
+
+
+def run_level_changes(spark, tables_dir):
+    return level_changes(_events(spark, tables_dir))

@@ -21,6 +21,7 @@ QUERIES = {
     "dedupe_events": C.run_dedupe_events,
     "session_funnel": C.run_session_funnel,
     "play_streaks": C.run_play_streaks,
+    "level_changes": C.run_level_changes,
 }
 ORDERED = {"distinct_pages", "plays_per_hour"}
 
@@ -65,3 +66,19 @@ def test_approx_quantiles_within_rank_tolerance(spark, tables01, duck01):
             lo = sum(1 for x in lengths if x < value)
             hi = sum(1 for x in lengths if x <= value)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_level_changes_inside_and_across_slots(spark):
+    from starloom.sources.tables import LISTEN_EVENTS
+    base = (None, "NextSong", "Logged In", "PUT", 200)
+    rows = []
+    # made-up events: one user switches within an hour, back across an hour boundary, and again days later
+    for ts, level in [(1_000, "free"), (2_000, "paid"), (3_599_999, "paid"), (3_600_001, "free"),
+                      (90_000_000, "free"), (90_000_500, "paid")]:
+        rows.append((ts, "7", 1, ts // 1000, base[1], base[2], base[3], base[4], level, "A", "B", "F", "X",
+                     1.0, "agent", "art", "song", 1.0, "f"))
+    rows.append((5_000, "", 2, 0, "Home", "Logged Out", "GET", 200, "paid", None, None, None, None, None,
+                 "agent", None, None, None, "f"))
+    got = sorted((r.userId, r.from_level, r.to_level) for r in C.level_changes(
+        spark.createDataFrame(rows, LISTEN_EVENTS)).collect())
+    assert got == sorted([("7", "free", "paid"), ("7", "paid", "free"), ("7", "free", "paid")])
