@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +31,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def slices(batch: pd.DataFrame, text: str, most_chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """``batch`` cut into parts of about ``most_chars`` characters, to bound memory; a longer text gets a part of its own."""
+    if len(batch):
+        part = batch[text].str.len().fillna(0).cumsum() // most_chars
+        for _, rows in batch.groupby(part, sort=False):
+            yield rows
