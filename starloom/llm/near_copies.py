@@ -2,13 +2,13 @@
 
 1. Each text becomes a set of shingle hashes and a MinHash signature.  Equal sets are
    one node from here on.
-2. Bands of the signature make buckets.  Each node is paired with the first node of its
-   buckets, which is enough to gather a large group of copies without all its pairs.
+2. Bands of the signature make buckets.  Each node is paired with its bucket's hub, the
+   node that meets most others, which gathers a large group of copies without all its pairs.
 3. Sequential Bayesian verification compares the signatures of a pair batch by batch.  A
    pair is dropped as soon as the posterior probability that its similarity reaches the
    wanted one falls below ``MISS``.  What survives is verified on the full sets.
-4. Nodes that share a bucket but are not connected yet are paired and verified in the
-   same way, so no link between two groups is lost.
+4. Buckets that still hold several components are searched for links between them, in
+   blocks of bounded size on the full sets, so no link between two groups is lost.
 
 A pair of similarity 0.8 shares no bucket with probability (1 - 0.8^5)^32, about 3 in a million.
 """
@@ -31,6 +31,7 @@ from starloom.llm.shingles import MinHash, shingle_set
 BANDS, ROWS = 32, 5
 BATCH = 20  # places of the signature compared at a time
 MISS = 1e-6
+BLOCK = 512  # most nodes on either side of a block that is searched for links
 
 
 def least_matches(compared: int, similarity: float, miss: float = MISS) -> int:
@@ -63,11 +64,11 @@ def signed(docs: DataFrame, n_words: int) -> DataFrame:
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "text_key": part["text_key"], "n_shingles": [len(s) for s in sets],
                     "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "signature": [hasher.sign(s).view(np.int32) if len(s) else None for s in sets]})
+                    "signature": [hasher.sign(s).astype(np.uint16).tobytes() if len(s) else None for s in sets]})
 
     return docs.select("doc_id", "text", text_key().alias("text_key")).mapInPandas(
         sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, n_shingles bigint, "
-              "set_key binary, signature array<int>")
+              "set_key binary, signature binary")
 
 
 def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -78,7 +79,8 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            one, other = np.stack(batch["signature_a"].to_list()), np.stack(batch["signature_b"].to_list())
+            one, other = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(len(batch), -1)
+                          for c in ("signature_a", "signature_b"))
             alive, equal = np.arange(len(batch)), np.zeros(len(batch), int)
             for n, least in steps:
                 equal[alive] += (one[alive, n - BATCH:n] == other[alive, n - BATCH:n]).sum(axis=1)
@@ -95,6 +97,12 @@ def likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
             .mapInPandas(compare, "a bigint, b bigint, text_a binary, text_b binary"))
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row (text_key, text) for each text key of ``wanted``, however often the text occurs."""
+    return (docs.select(text_key().alias("text_key"), "text").join(wanted, "text_key", "left_semi")
+            .groupBy("text_key").agg(F.first("text").alias("text")))
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least ``similarity``."""
     percent = round(100 * similarity)
@@ -108,9 +116,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int,
                 yield part.loc[[100 * both >= percent * (total - both) for both, total in sizes], ["a", "b"]]
 
     hopeful = saved(likely(pairs, nodes, similarity))
-    wanted = hopeful.select(F.explode(F.array("text_a", "text_b")).alias("text_key")).distinct()
-    texts = (docs.select(text_key().alias("text_key"), "text").join(wanted, "text_key", "left_semi")
-             .groupBy("text_key").agg(F.first("text").alias("text")))
+    texts = texts_of(docs, hopeful.select(F.explode(F.array("text_a", "text_b")).alias("text_key")).distinct())
     for k in "ab":
         hopeful = hopeful.join(texts.select(F.col("text_key").alias(f"text_{k}"), F.col("text").alias(f"value_{k}")),
                                f"text_{k}")
@@ -123,15 +129,52 @@ def in_components(members: DataFrame, found: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def across(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes in one bucket but different components."""
-    parts = members.select("bucket", "component").distinct()
-    meets = (parts.withColumnRenamed("component", "one")
-             .join(parts.withColumnRenamed("component", "other"), "bucket").where("one < other"))
-    for k, part in (("a", "one"), ("b", "other")):
-        meets = meets.join(members.select("bucket", F.col("component").alias(part), F.col("node").alias(k)),
-                           ["bucket", part])
-    return meets.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def shared_shingles(sets: list[np.ndarray], most: int = 16_384) -> np.ndarray:
+    """How many shingles each two of the ``sets`` have in common, counted ``most`` shingles at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = owners[shingle] > 1
+    _, column = np.unique(shingle[several], return_inverse=True)
+    owner, common = owner[several], np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, column.max(initial=-1) + 1, most):
+        here = (column >= at) & (column < at + most)
+        table = np.zeros((len(sets), min(most, column.max() + 1 - at)), np.float32)
+        table[owner[here], column[here] - at] = 1
+        common += table @ table.T
+    return common
+
+
+def links_across(members: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
+    """A verified link (a, b) for each two components that meet in a bucket and are linked there.
+
+    ``members`` has the node, bucket and component of every node that shares a bucket.
+    """
+    percent = round(100 * similarity)
+
+    def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pd.DataFrame({"node": part["node"], "shingles": [shingle_set(t, n_words).tobytes() for t in part["text"]]})
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        node, component = block["node"].to_numpy(), block["component"].to_numpy()
+        sizes, both = np.array([len(s) for s in sets]), shared_shingles(sets)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        a, b = np.nonzero(linked & (component[:, None] < component[None, :]))
+        found = pd.DataFrame({"a": node[a], "b": node[b], "one": component[a], "other": component[b]})
+        return found.drop_duplicates(["one", "other"])[["a", "b"]]
+
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+             .where("x < y").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    members = saved(members.join(mixed, "bucket"))
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_key")
+    sets = saved(texts_of(docs, wanted).join(wanted, "text_key").select("node", "text").mapInPandas(to_sets, "node bigint, shingles binary"))
+    # a node of block i takes part in the searches (i, j) and (j, i) for all j, written with the smaller one first
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (members.withColumn("i", own).withColumn("j", other)
+             .select("node", "component", "bucket", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")))
+    return saved(dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(search, "a bigint, b bigint"))
 
 
 def near_copy_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -146,17 +189,18 @@ def near_copy_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.8)
     nodes = saved(rows.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min(F.struct("text_key", "n_shingles", "signature")).alias("x"))
                   .select("set_key", "x.*", F.monotonically_increasing_id().alias("node")))
-    band = lambda i: F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS))
-    members = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = saved(members.join(shared.select("bucket", "first"), "bucket"))
-    busy = saved(nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_key"))
-
-    tried = saved(members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    links = verified(tried, busy, docs, n_words, similarity)
-    members = saved(in_components(members.select("bucket", "node"), components(links)))
-    more = verified(across(members).join(tried, ["a", "b"], "left_anti"), busy, docs, n_words, similarity)
-    found = components(links.unionAll(more))
+    width = 2 * ROWS  # bytes
+    bands = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
+    members = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    members = saved(members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    busy = saved(nodes.join(met, "node").drop("set_key"))
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("hub"))
+    pairs = (members.join(hubs, "bucket").where("node <> hub.node")
+             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    links = verified(pairs, busy, docs, n_words, similarity)
+    members = in_components(members.select("bucket", "node"), components(links))
+    found = components(links.unionAll(links_across(members, busy, docs, n_words, similarity)))
     groups = in_components(nodes.select("set_key", "node"), found).select("set_key", F.col("component").alias("group"))
     return rows.join(groups, "set_key", "left").select("doc_id", "text_key", "n_shingles", "group")
 
