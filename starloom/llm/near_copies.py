@@ -147,7 +147,8 @@ def shared_shingles(sets: list[np.ndarray], most: int = 16_384) -> np.ndarray:
 def links_across(members: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
     """A verified link (a, b) for each two components that meet in a bucket and are linked there.
 
-    ``members`` has the node, bucket and component of every node that shares a bucket.
+    ``members`` has the node, bucket, component and the bucket's hub of every node that
+    shares a bucket.  The hub has been compared with all others there already.
     """
     percent = round(100 * similarity)
 
@@ -165,6 +166,7 @@ def links_across(members: DataFrame, nodes: DataFrame, docs: DataFrame, n_words:
         found = pd.DataFrame({"a": node[a], "b": node[b], "one": component[a], "other": component[b]})
         return found.drop_duplicates(["one", "other"])[["a", "b"]]
 
+    members = members.where("node <> hub").drop("hub")
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
              .where("x < y").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     members = saved(members.join(mixed, "bucket"))
@@ -196,10 +198,10 @@ def near_copy_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.8)
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
     busy = saved(nodes.join(met, "node").drop("set_key"))
     hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("hub"))
-    pairs = (members.join(hubs, "bucket").where("node <> hub.node")
-             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    members = saved(members.join(hubs, "bucket").select("bucket", "node", F.col("hub.node").alias("hub")))
+    pairs = members.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = verified(pairs, busy, docs, n_words, similarity)
-    members = in_components(members.select("bucket", "node"), components(links))
+    members = in_components(members, components(links))
     found = components(links.unionAll(links_across(members, busy, docs, n_words, similarity)))
     groups = in_components(nodes.select("set_key", "node"), found).select("set_key", F.col("component").alias("group"))
     return rows.join(groups, "set_key", "left").select("doc_id", "text_key", "n_shingles", "group")
