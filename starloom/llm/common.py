@@ -39,3 +39,13 @@ def slices(batch: pd.DataFrame, text: str, most_chars: int = 4_000_000) -> Itera
         part = batch[text].str.len().fillna(0).cumsum() // most_chars
         for _, rows in batch.groupby(part, sort=False):
             yield rows
+
+
+def hashed_sample(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """The ``most`` distinct values of ``column`` that come first by their hash: the same on every run.
+
+    Only hashes are sorted, so no task or driver receives more than the sample itself.
+    """
+    key = F.xxhash64(column)
+    last = rows.select(key.alias("h")).distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    return rows.where(key <= F.lit(last)).select(column).distinct()

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import read, slices
+from starloom.llm.common import hashed_sample, read, slices
 
 # Comments, elements whose content is no text, tags, declarations and text, in this order.
 TOKEN = re.compile(
@@ -64,15 +64,15 @@ def count_tags(page: str) -> Counter:
 def tag_costs(pages: DataFrame, most_pages: int = 2000, most_keys: int = 10_000) -> dict[str, float]:
     """What each kind of tag costs, ln(1 + (outside + 1) / (inside + 1)), from up to ``most_pages`` labelled pages.
 
-    The pages are the first by a hash of their html; the ``most_keys`` most frequent kinds are kept.
+    The pages are the same on every run; the ``most_keys`` most frequent kinds are kept.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             total: Counter = sum(map(count_tags, batch["html"]), Counter())
             yield pd.DataFrame([(k, n * i, n * (not i)) for (k, i), n in total.items()], columns=["key", "inside", "outside"])
 
-    labelled = pages.where(F.lower("html").contains("<article")).select("html").withColumn("_h", F.xxhash64("html"))
-    counts = (labelled.orderBy("_h").limit(most_pages).select("html")
+    labelled = pages.where(F.lower("html").contains("<article"))
+    counts = (hashed_sample(labelled, "html", most_pages)
               .mapInPandas(count, "key string, inside bigint, outside bigint").groupBy("key")
               .agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy((F.col("i") + F.col("o")).desc(), "key"))
     return {r.key: math.log1p((r.o + 1) / (r.i + 1)) for r in counts.limit(most_keys).collect()}

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import read, slices
+from starloom.llm.common import hashed_sample, read, slices
 from starloom.session import scratch_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -86,12 +86,11 @@ def read_records(archive: bytes) -> Iterator[tuple]:
 def build_dictionary(payloads: DataFrame, size: int = 65_536, most_records: int = 1000, most_chars: int = 16_384) -> bytes:
     """A dictionary of ``size`` bytes from up to ``most_records`` records, empty if they are too few.
 
-    The sample is the first by a hash of the payload; the dictionary learns from the first
+    The sample is the same on every run; the dictionary learns from the first
     ``most_chars`` characters of each.
     """
-    rows = (payloads.select(F.left("payload", F.lit(most_chars)).alias("start"), F.xxhash64("payload").alias("_h"))
-            .orderBy("_h", "start").limit(most_records).collect())
-    samples = [warc_record(i, "", None, r["start"].encode(), "") for i, r in enumerate(rows)]
+    rows = hashed_sample(payloads, "payload", most_records).select(F.left("payload", F.lit(most_chars))).collect()
+    samples = [warc_record(i, "", None, start.encode(), "") for i, (start,) in enumerate(sorted(rows))]
     try:
         return zstandard.train_dictionary(size, samples, level=3).as_bytes()
     except zstandard.ZstdError:  # raised for samples too few or too small to learn from
