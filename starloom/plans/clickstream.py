@@ -100,9 +100,9 @@ def anonymous_pages(events: DataFrame) -> DataFrame:
 
 
 def pages_not_visited(events: DataFrame, user_id: str = ANONYMOUS) -> DataFrame:
-    pages = events.where(F.col("page").isNotNull()).select("page").distinct()
-    seen = events.where((F.col("userId") == user_id) & F.col("page").isNotNull()).select("page")
-    return pages.join(seen, "page", "left_anti").orderBy("page")
+    seen = F.count_if(F.col("userId") == user_id)
+    return (events.where(F.col("page").isNotNull()).groupBy("page").agg(seen.alias("seen"))
+            .where("seen = 0").select("page").orderBy("page"))
 
 
 def users_by_gender(events: DataFrame) -> DataFrame:
@@ -120,15 +120,11 @@ def top_artist(events: DataFrame) -> DataFrame:
 
 
 def top_artist_song_summary(events: DataFrame) -> DataFrame:
-    """Play count and least / greatest title of the most played artist.
-
-    The top artist is one row, so it is broadcast into a semi join rather
-    than collected to the driver.
-    """
-    top = F.broadcast(top_artist(events).select("artist"))
-    rows = events.join(top, "artist", "left_semi")
-    return rows.groupBy("artist").agg(F.count("song").alias("songs"), F.min("song").alias("min_song"),
-                                      F.max("song").alias("max_song"))
+    """Play count and least / greatest title of the most played artist."""
+    artists = events.where(F.col("artist").isNotNull()).groupBy("artist").agg(
+        F.count(F.lit(1)).alias("plays"), F.count("song").alias("songs"), F.min("song").alias("min_song"),
+        F.max("song").alias("max_song"))
+    return top_k(artists, [F.col("plays").desc(), F.col("artist").asc()], 1).drop("plays")
 
 
 def songs_between_home_visits(events: DataFrame) -> DataFrame:

@@ -375,7 +375,7 @@ def build_listening_lake(events: DataFrame, catalog: DataFrame, out_dir: str) ->
     log = WriteLog(events.sparkSession)
     # one folder per (year, artist) holds a song or a few, so files are written plain
     log.write("songs", lake_songs(catalog),
-              lambda d: write_partitioned(d, paths["songs"], ["year", "artist_id"], TINY_FILE_OPTIONS), paths["songs"])
+              lambda d: write_partitioned(d, paths["songs"], ["year", "artist_id"], TINY_FILE_OPTIONS, many_values=True), paths["songs"])
     log.parquet("artists", lake_artists(catalog), paths["artists"])
     log.parquet("users", dim_users_lake(events), paths["users"])
     log.write("time", dim_time_lake(events), lambda d: write_partitioned(d, paths["time"], ["year", "month"]),

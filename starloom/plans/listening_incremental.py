@@ -101,6 +101,8 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
                           max_files: int | None = None) -> DataFrame:
     """Load event files not yet committed, in file-name order; return the commit records.
 
+    Files that arrived since the last run are landed first.
+
     ``max_files`` stops after that many files in this run (the rest load on
     the next run), which is how a stop is simulated.
     """
@@ -114,9 +116,15 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
             f"{out_dir}/_catalog")
 
     landing = f"{out_dir}/_landing"
-    if _read_parts(spark, f"{out_dir}/_landed") is None:
-        write_partitioned(events, landing, ["log_file"])
-        spark.createDataFrame([(True,)], "landed boolean").coalesce(1).write.mode("overwrite").parquet(
+    arrived, landed = events.select("log_file").distinct(), _read_parts(spark, f"{out_dir}/_landed")
+    if landed is not None:
+        arrived = arrived.join(landed, "log_file", "left_anti")
+    new_files = [r[0] for r in arrived.collect()]
+    if new_files:
+        # a landing that was interrupted before its record was written replaces the same folders
+        write_partitioned(events.where(F.col("log_file").isin(new_files)), landing, ["log_file"],
+                          {"partitionOverwriteMode": "dynamic"})
+        spark.createDataFrame([(f,) for f in new_files], "log_file string").coalesce(1).write.mode("append").parquet(
             f"{out_dir}/_landed")
     events = spark.read.schema(events.schema).parquet(landing)
     all_files = [r[0] for r in events.select("log_file").distinct().orderBy("log_file").collect()]

@@ -74,16 +74,20 @@ def song_listeners(extract: DataFrame) -> DataFrame:
     return latest.select("song", "userId", "firstName", "lastName")
 
 
+# Stands for null in the CSV extract, so that an empty text stays an empty text.
+NULL_TEXT = "\\N"
+
+
 def write_extract_csv(extract: DataFrame, path: str) -> None:
     """CSV with a header; fields with commas, quotes or line breaks are quoted, quotes doubled."""
     (extract.write.mode("overwrite").option("header", True).option("quote", '"')
-     .option("escape", '"').option("encoding", "UTF-8")
+     .option("escape", '"').option("encoding", "UTF-8").option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(EXTRACT_SCHEMA).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8")
+            .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8").option("nullValue", NULL_TEXT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -111,10 +115,10 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
 HOT_LISTENER = "26"
 
 
-def first_play_of(events: DataFrame, user_id: str):
-    """The user's first play with a session, in (ts, sessionId, itemInSession, log_file) order."""
-    rows = (events.where((F.col("page") == "NextSong") & (F.col("userId") == user_id)
-                         & F.col("sessionId").isNotNull())
+def first_play_of(events: DataFrame, user_id: str, in_session: bool = True):
+    """The user's first play, with a session if ``in_session``, in (ts, sessionId, itemInSession, log_file) order."""
+    plays = events.where((F.col("page") == "NextSong") & (F.col("userId") == user_id))
+    rows = ((plays.where(F.col("sessionId").isNotNull()) if in_session else plays)
             .orderBy("ts", "sessionId", "itemInSession", "log_file").limit(1).collect())
     return rows[0] if rows else None
 
@@ -181,7 +185,7 @@ def run_playlist_lookup(spark, tables_dir):
 
 def run_song_listeners_lookup(spark, tables_dir):
     events, path = _stored(spark, tables_dir, "app_history", song_listeners, APP_HISTORY)
-    first = first_play_of(events, HOT_LISTENER)
+    first = first_play_of(events, HOT_LISTENER, in_session=False)
     if first is None:
         return spark.read.parquet(path).select("userId", "firstName", "lastName").limit(0)
     return song_listeners_lookup(spark, path, first["song"])

@@ -36,7 +36,7 @@ RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
 SEARCH_STOP_WORDS = ["a", "an", "and", "in", "of", "the", "to", "who", "must"]
 
 # A search word: a maximal run of Unicode letters or digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def _revenue(name: str = "revenue") -> Column:

@@ -52,16 +52,17 @@ TINY_FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
-                      options: dict[str, str] | None = None) -> None:
+                      options: dict[str, str] | None = None, many_values: bool = False) -> None:
     """Replace ``path`` with a Parquet table partitioned by ``columns``.
 
-    Rows are hash-partitioned on the partition columns into as many tasks as
-    the session's shuffle partitions (a fixed count, so adaptive execution
-    does not fold many small partitions into one writing task), and each
-    task writes one file per partition value it holds.
+    Rows of one partition value go to one task, unless they are so many that
+    adaptive execution splits them over several.  With ``many_values``, meant for
+    thousands of small partitions, the number of tasks is the session's shuffle
+    partitions, as the time then goes into creating folders rather than into rows.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartition(n, *columns).sortWithinPartitions(*columns)
+    dealt = df.repartition(n, *columns) if many_values else df.hint("rebalance", *columns)
+    (dealt.sortWithinPartitions(*columns)
      .write.mode("overwrite").options(**(options or {})).partitionBy(*columns).parquet(path))
 
 

@@ -59,3 +59,13 @@ def test_lookup_reads_one_group(spark, tmp_path):
     assert "bucket" in pruned and " = " in pruned
     rows = [r.c for r in got.collect()]
     assert rows == sorted(rows) and len(rows) == 100 and all(r % 50 == 7 for r in rows)
+
+
+def test_empty_text_and_null_survive_the_csv_extract(spark, tmp_path):
+    from starloom.plans import query_tables as Q
+    rows = spark.range(2).selectExpr("id").join(spark.createDataFrame([], Q.EXTRACT_SCHEMA), how="left").drop("id")
+    text = next(c for c, kind in rows.dtypes if kind == "string")
+    rows = rows.limit(1).withColumn(text, rows[text]).unionByName(rows.limit(1).fillna("", [text]))
+    Q.write_extract_csv(rows, str(tmp_path / "x"))
+    back = Q.read_extract_csv(spark, str(tmp_path / "x")).select(text).collect()
+    assert sorted((r[0] is None, r[0] or "") for r in back) == [(False, ""), (True, "")]

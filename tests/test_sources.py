@@ -74,3 +74,15 @@ def test_text_lines(spark, tmp_path):
 def test_listen_events_schema_reads_table(spark, tables01):
     df = spark.read.schema(LISTEN_EVENTS).parquet(f"{tables01}/listen_events.parquet")
     assert df.where("userId = '26'").count() > 0
+
+
+def test_a_dominant_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    from starloom.sources.files import write_partitioned
+    rows = spark.range(200_000).selectExpr("id", "if(id % 100 = 0, 2, 1) AS month", "uuid() AS filler")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_partitioned(rows, str(tmp_path / "t"), ["month"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "t" / "month=1").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
