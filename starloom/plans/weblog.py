@@ -42,8 +42,9 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     """Evaluate the pattern once per line: matched lines become space-joined fields."""
     joined = F.regexp_replace(F.col("value"), F.lit("(?s)" + ACCESS_LOG_PATTERN + ".*$"), F.lit(_JOINED))
     # A matched line always changes (its brackets and quotes are dropped), an
-    # unmatched one comes back unchanged.
-    return lines.select("value", joined.alias("__joined")).select(
+    # unmatched one comes back unchanged.  Through explode the filter and the
+    # columns share one evaluation; a plain column would be copied into both.
+    return lines.select("value", F.explode(F.array(joined)).alias("__joined")).select(
         "value", (F.col("__joined") != F.col("value")).alias("__accepted"),
         F.split(F.col("__joined"), " ").alias("__t"))
 
