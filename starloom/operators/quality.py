@@ -8,6 +8,7 @@ each; the violating rows are kept as side outputs for inspection.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,17 +52,19 @@ def domain_violations(df: DataFrame, column: str, allowed: Sequence) -> DataFram
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))
 
 
-def violation_counts(rules: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule: ``rule`` and the number of violating rows."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("rule"), F.col("violations"))
-        for name, df in rules.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_violations(rules: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Write the violating rows of all rules (``rule``, and the ``row`` as JSON) to ``path``.
+
+    Returns the number of violating rows per rule, also of rules without any.
+    """
+    rows = reduce(DataFrame.unionAll, (
+        df.select(F.lit(name).alias("rule"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for name, df in rules.items()))
+    rows.write.mode("overwrite").parquet(path)
+    spark = rows.sparkSession
+    found = spark.read.parquet(path).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+    return (spark.createDataFrame([(name,) for name in rules], "rule string").join(found, "rule", "left")
+            .select("rule", F.coalesce("violations", F.lit(0)).alias("violations")))
 
 
 def range_violations(df: DataFrame, column: str, low=None, high=None) -> DataFrame:

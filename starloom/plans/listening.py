@@ -27,7 +27,7 @@ from starloom.functions.time import (calendar_parts, from_epoch_millis,
                                      weekday_name, weekday_sunday0)
 from starloom.operators.keys import By, dense_key, first_per_key, last_per_key
 from starloom.operators.quality import (null_rows, orphan_rows,
-                                        repeated_key_rows, violation_counts)
+                                        repeated_key_rows, write_violations)
 from starloom.operators.topk import top_k
 from starloom.plans.common import Tables, WriteLog
 from starloom.sources.files import TINY_FILE_OPTIONS, write_partitioned
@@ -194,8 +194,9 @@ def star_violations(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def listening_star_checks(star: dict[str, DataFrame]) -> DataFrame:
-    return violation_counts(star_violations(star))
+def listening_star_checks(star: dict[str, DataFrame], out_path: str) -> DataFrame:
+    """Violating rows counted per rule; the rows themselves are written to ``out_path``."""
+    return write_violations(star_violations(star), out_path)
 
 
 def apply_user_level_batch(users: DataFrame, batch_plays: DataFrame) -> DataFrame:
@@ -223,14 +224,10 @@ def _user_rows_with_order(events: DataFrame, nulls_first: bool) -> DataFrame:
 def upsert_user_levels(events: DataFrame, out_path: str) -> DataFrame:
     """Keep each user's latest name, gender and level; write the result to ``out_path``.
 
-    Starts from the user dimension (first play per user) and merges the plays
-    of every log file as batches.  The merge keeps, per user, the row of the
-    latest play in event order, so the batches are applied together in one
-    keyed pass and the outcome equals applying them file by file.
+    Merging the plays of every log file keeps, per user, the row of the latest
+    play in event order, so all files are applied together in one keyed pass.
     """
-    start = _user_rows_with_order(events, nulls_first=True)
-    start = first_per_key(start, ["user_id"], [By("play_order")])
-    merged = apply_user_level_batch(start, events)
+    merged = last_per_key(_user_rows_with_order(events, nulls_first=True), ["user_id"], [By("play_order")])
     merged.drop("play_order").write.mode("overwrite").parquet(out_path)
     return events.sparkSession.read.parquet(out_path)
 
@@ -263,12 +260,17 @@ def stage_song_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.select(*CATALOG_COLUMNS)
 
 
-def songplays_staged_from(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def matched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """Plays matched on title and artist name; unmatched plays dropped, all distinct matches kept."""
     songs = staged_songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                                 "song_id", "artist_id").distinct()
     matched = staged_events.where(F.col("page") == PLAY_PAGE).join(songs, ["song", "artist"])
-    return dense_key(matched.select(*FACT_COLUMNS).distinct(), "songplay_id")
+    return matched.select(*FACT_COLUMNS).distinct()
+
+
+def songplays_staged_from(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The matched plays, numbered."""
+    return dense_key(matched_plays(staged_events, staged_songs), "songplay_id")
 
 
 def dim_users_staged_from(staged_events: DataFrame) -> DataFrame:
@@ -300,7 +302,7 @@ def dim_users_staged(events: DataFrame) -> DataFrame:
 
 
 def dim_time_staged(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    return dim_time_staged_from(songplays_staged(events, catalog))
+    return dim_time_staged_from(matched_plays(stage_listen_events(events), stage_song_catalog(catalog)))
 
 
 def build_listening_star_staged(events: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
@@ -421,8 +423,9 @@ def run_build_listening_star_lookup(spark, tables_dir, out_dir: str | None = Non
     return build_listening_star_lookup(events, catalog, out_dir or scratch_path(spark, "listening_star"))
 
 
-def run_listening_star_checks(spark, tables_dir):
-    return listening_star_checks(lookup_star(*_inputs(spark, tables_dir), numbered=False))
+def run_listening_star_checks(spark, tables_dir, out_path: str | None = None):
+    star = lookup_star(*_inputs(spark, tables_dir), numbered=False)
+    return listening_star_checks(star, out_path or scratch_path(spark, "star_violations"))
 
 
 def run_upsert_user_levels(spark, tables_dir, out_path: str | None = None):

@@ -21,7 +21,7 @@ from starloom.functions.calendar import interval_excess
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import merge_by_key
 from starloom.operators.quality import (domain_violations, key_violations,
-                                        orphan_rows, violation_counts)
+                                        orphan_rows, write_violations)
 from starloom.operators.topk import top_k
 from starloom.plans.common import MONEY, Tables
 from starloom.session import scratch_path
@@ -209,6 +209,15 @@ def sales_by_store(payments, rentals, film_copies, stores, staff) -> DataFrame:
             .select("store_id", "store", "manager", "total_sales"))
 
 
+def revenue_by_cashier(payments, staff) -> DataFrame:
+    """What each staff member took in, 0 for those without a payment; the largest sum first."""
+    taken = payments.groupBy("staff_id").agg(F.sum("amount").alias("taken"))
+    return (staff.select("staff_id", _full_name("first_name", "last_name").alias("name"), "store_id")
+            .join(taken, "staff_id", "left")
+            .select("staff_id", "name", "store_id", F.coalesce("taken", F.lit(0)).cast(MONEY).alias("revenue"))
+            .orderBy(F.col("revenue").desc(), "staff_id"))
+
+
 # --- stock, balance and rewards ---------------------------------------------
 
 def open_rentals(rentals) -> DataFrame:
@@ -323,9 +332,8 @@ def film_search_terms(films) -> DataFrame:
 
 def film_search_all_terms(films, query: str = "Harbor TALE") -> DataFrame:
     wanted = search_words(F.lit(query))
-    return (film_search_terms(films).join(films.select("film_id", "title"), "film_id")
-            .where(F.size(F.array_except(wanted, F.col("terms"))) == 0)
-            .select("film_id", "title"))
+    terms = search_words(F.concat_ws(" ", "title", "description"))
+    return films.where(F.size(F.array_except(wanted, terms)) == 0).select("film_id", "title")
 
 
 # --- integrity and keyed maintenance ----------------------------------------
@@ -372,8 +380,9 @@ def rental_integrity_violations(t: Tables) -> dict[str, DataFrame]:
     return rules
 
 
-def rental_integrity_checks(t: Tables) -> DataFrame:
-    return violation_counts(rental_integrity_violations(t))
+def rental_integrity_checks(t: Tables, out_path: str) -> DataFrame:
+    """Violating rows counted per rule; the rows themselves are written to ``out_path``."""
+    return write_violations(rental_integrity_violations(t), out_path)
 
 
 RENTER_COLUMNS = ["customer_id", "store_id", "first_name", "last_name", "email", "address_id",
@@ -500,6 +509,11 @@ def run_sales_by_store(spark, tables_dir):
     return sales_by_store(t.payments, t.rentals, t.film_copies, t.stores, t.staff)
 
 
+def run_revenue_by_cashier(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return revenue_by_cashier(t.payments, t.staff)
+
+
 def run_inventory_in_stock(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return inventory_in_stock(t.film_copies, t.rentals)
@@ -548,8 +562,8 @@ def run_film_search_all_terms(spark, tables_dir):
     return film_search_all_terms(Tables(spark, tables_dir).films)
 
 
-def run_rental_integrity_checks(spark, tables_dir):
-    return rental_integrity_checks(Tables(spark, tables_dir))
+def run_rental_integrity_checks(spark, tables_dir, out_path: str | None = None):
+    return rental_integrity_checks(Tables(spark, tables_dir), out_path or scratch_path(spark, "rental_violations"))
 
 
 def run_partition_payments_by_month(spark, tables_dir, out_path: str | None = None):

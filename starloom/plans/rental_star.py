@@ -251,6 +251,22 @@ def revenue_cube_by_union(star: RentalStar) -> DataFrame:
     return out
 
 
+def large_payments(star: RentalStar, above: int = 9) -> DataFrame:
+    """Every payment of more than ``above`` with its renter, film and the store's city."""
+    large = star.fact_sales.where(F.col("sales_amount") > above)
+    return (large.join(star.dim_customer.select("customer_key", "first_name", "last_name"), "customer_key")
+            .join(star.dim_movie.select("movie_key", "title"), "movie_key")
+            .join(star.dim_store.select("store_key", F.col("city").alias("store_city")), "store_key")
+            .select("sales_key", "first_name", "last_name", "title", "store_city", "sales_amount"))
+
+
+def revenue_by_customer(star: RentalStar) -> DataFrame:
+    """Number and sum of each renter's payments; renters without a payment are absent."""
+    spent = star.fact_sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("payments"), _revenue())
+    return (star.dim_customer.select("customer_key", "first_name", "last_name").join(spent, "customer_key")
+            .select("customer_key", "first_name", "last_name", "payments", "revenue"))
+
+
 # --- entry points -----------------------------------------------------------
 
 def _star(spark: SparkSession, tables_dir: str) -> RentalStar:
@@ -327,3 +343,11 @@ def run_revenue_cube(spark, tables_dir):
 
 def run_revenue_cube_by_union(spark, tables_dir):
     return revenue_cube_by_union(_star(spark, tables_dir))
+
+
+def run_large_payments(spark, tables_dir):
+    return large_payments(_star(spark, tables_dir))
+
+
+def run_revenue_by_customer(spark, tables_dir):
+    return revenue_by_customer(_star(spark, tables_dir))

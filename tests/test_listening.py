@@ -76,7 +76,7 @@ def test_listening_star_checks_clean(spark, tables01):
     assert all(v == 0 for v in rows.values())
 
 
-def test_listening_star_checks_find_violations(spark):
+def test_listening_star_checks_find_violations(spark, tmp_path):
     songs = spark.createDataFrame([("S1",), ("S1",), ("S2",)], "song_id string")
     artists = spark.createDataFrame([("A1",)], "artist_id string")
     users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
@@ -84,12 +84,12 @@ def test_listening_star_checks_find_violations(spark):
     fact = spark.createDataFrame([(1, 1, "S1", "A1"), (None, 3, "S9", None), (2, None, None, "A7")],
                                  "start_time int, user_id bigint, song_id string, artist_id string")
     star = {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": fact}
-    rows = dict(rows_of_spark(L.listening_star_checks(star)))
+    rows = dict(rows_of_spark(L.listening_star_checks(star, str(tmp_path / "rows"))))
     assert rows == {"songs_key_repeats": 2, "artists_key_repeats": 0, "users_key_repeats": 0,
                     "time_key_repeats": 0, "songplays_null_start": 1, "songplays_orphan_user": 1,
                     "songplays_orphan_song": 1, "songplays_orphan_artist": 1}
-    side = L.star_violations(star)
-    assert side["songplays_orphan_song"].collect()[0]["song_id"] == "S9"
+    side = spark.read.parquet(str(tmp_path / "rows")).where("rule = 'songplays_orphan_song'").collect()
+    assert len(side) == 1 and '"song_id":"S9"' in side[0]["row"]
 
 
 def test_build_listening_star_staged(spark, tables01, duck01, tmp_path):

@@ -61,16 +61,19 @@ def test_defaults_and_stamps(spark):
     assert {r.id: r.last_update for r in rows} == {1: dt.datetime(2020, 6, 1), 2: dt.datetime(2020, 6, 1)}
 
 
-def test_quality_rules(spark):
+def test_quality_rules(spark, tmp_path):
     df = spark.createDataFrame([(1, "G", 5, "abc"), (1, "X", 12, "abcdef"), (None, None, None, None)],
                                "id int, rating string, n int, s string")
-    counts = dict(map(tuple, Q.violation_counts({
+    counts = dict(map(tuple, Q.write_violations({
         "key": Q.key_violations(df, ["id"]),
         "domain": Q.domain_violations(df, "rating", ["G", "PG"]),
         "range": Q.range_violations(df, "n", 1, 10),
         "length": Q.length_violations(df, "s", 5),
-    }).collect()))
-    assert counts == {"key": 3, "domain": 1, "range": 1, "length": 1}
+        "order": df.where("n < id"),
+    }, str(tmp_path / "rows")).collect()))
+    assert counts == {"key": 3, "domain": 1, "range": 1, "length": 1, "order": 0}
+    written = spark.read.parquet(str(tmp_path / "rows")).where("rule = 'domain'").collect()
+    assert [r["row"] for r in written] == ['{"id":1,"rating":"X","n":12,"s":"abcdef"}']
     assert Q.has_duplicates(df.where("id is not null"), ["id"]).collect()[0][0] is True
     assert dict(map(tuple, Q.table_row_counts({"t": df}).collect())) == {"t": 3}
 

@@ -23,6 +23,7 @@ QUERIES = {
     "film_list": r.run_film_list,
     "film_list_capitalized": r.run_film_list_capitalized,
     "sales_by_film_category": r.run_sales_by_film_category,
+    "revenue_by_cashier": r.run_revenue_by_cashier,
     "sales_by_store": r.run_sales_by_store,
     "inventory_in_stock": r.run_inventory_in_stock,
     "inventory_held_by_customer": r.run_inventory_held_by_customer,

@@ -17,6 +17,8 @@ QUERIES = {
     "revenue_grouping_sets": rs.run_revenue_grouping_sets,
     "revenue_cube": rs.run_revenue_cube,
     "revenue_cube_by_union": rs.run_revenue_cube_by_union,
+    "large_payments": rs.run_large_payments,
+    "revenue_by_customer": rs.run_revenue_by_customer,
     "olap_base": rs.run_olap_base,
     "olap_slice": rs.run_olap_slice,
     "olap_dice": rs.run_olap_dice,
@@ -30,7 +32,7 @@ def test_matches_sql(spark, tables01, duck01, name):
     assert_matches_sql(QUERIES[name](spark, tables01), duck01, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["fact_sales", "olap_base", "revenue_cube", "dim_store"])
+@pytest.mark.parametrize("name", ["fact_sales", "large_payments", "revenue_by_customer", "olap_base", "revenue_cube", "dim_store"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     fn = QUERIES.get(name) or rs.run_fact_sales
     assert_matches_sql(fn(spark, odd_dir), duck_odd, reference_sql(name))
