@@ -61,3 +61,8 @@ def test_approx_distinct_hosts_within_tolerance(spark, tables01, duck01):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_pattern_is_evaluated_once_per_line(spark, tables01):
+    plan = W.run_top_hosts(spark, tables01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
