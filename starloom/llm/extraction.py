@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "cookies disclaimer footer form login masthead menu nav navbar navigation newsletter notice notices "
                   "pagination popup promo related reply replies share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
-DEAR = 3.0  # from this cost on an element counts as no part of an article
+DEAR = 3.0  # from this cost on an element apart from a page's articles counts as no part of them
 
 
 def marked(name: str, attributes: str) -> tuple[str, bool]:
@@ -47,17 +48,50 @@ def marked(name: str, attributes: str) -> tuple[str, bool]:
     return key, name in NO_ARTICLE or bool(found and MARKS.intersection(re.split(r"[^a-z]+", found)))
 
 
+class OpenElements:
+    """The elements that are open at one place of a page, each with something to remember about it."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, Any]] = []
+        self.known: Counter = Counter()
+
+    def start(self, name: str, about: Any) -> None:
+        self.stack.append((name, about))
+        self.known[name] += 1
+
+    def end(self, name: str) -> Iterator[Any]:
+        """Close the innermost element ``name`` with all in it; yields what was remembered about each."""
+        last = None if self.known[name] else name
+        while last != name:
+            last, about = self.stack.pop()
+            self.known[last] -= 1
+            yield about
+
+
 def count_tags(page: str) -> Counter:
-    """(key, inside) counts of the start tags inside and outside of the page's only article; none if it has not just one."""
+    """(key, inside) counts of the start tags inside and outside of the page's only article; none if it has not just one.
+
+    Elements around the article are neither.
+    """
     counts: Counter = Counter()
+    elements = OpenElements()
     inside, articles = False, 0
     for m in TOKEN.finditer(page):
         name = (m[3] or "").lower()
         if name == "article":
             inside = not m[2]
             articles += inside
-        if name and not m[2]:
-            counts[marked(name, m[4])[0], inside and name != "article"] += 1
+        if m[2]:
+            for _ in elements.end(name):
+                pass
+        if not name or m[2]:
+            continue
+        key = marked(name, m[4])[0]
+        if name == "article":
+            counts.subtract((around, False) for _, around in elements.stack)
+        counts[key, inside and name != "article"] += 1
+        if name not in INLINE and name not in EMPTY and not m[4].endswith("/"):
+            elements.start(name, key)
     return counts if articles == 1 else Counter()
 
 
@@ -84,9 +118,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     blocks: list[tuple[float, float, str]] = []  # what the tags before a block cost, its score, its text
     words: list[str] = []
     gap = spent = 0.0
-    open_tags: list[tuple[str, bool]] = []
-    known: Counter = Counter()
-    hidden = 0
+    elements = OpenElements()  # with whether each hides its text, and for dear ones the blocks and articles before it
+    apart: set[int] = set()  # blocks in dear elements without an article
+    hidden = articles = 0
 
     def close() -> None:
         nonlocal gap, spent
@@ -99,6 +133,12 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
         words.clear()
         spent = 0.0
 
+    def leave(hides: bool, before: tuple[int, int] | None) -> None:
+        nonlocal hidden
+        hidden -= hides
+        if before and before[1] == articles:
+            apart.update(range(before[0], len(blocks)))
+
     for m in TOKEN.finditer(page or ""):
         if m[5] is not None:
             if not hidden:
@@ -115,26 +155,26 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
         if not hidden:
             close()
         if m[2]:
-            if known[name]:
-                while True:
-                    last, hides = open_tags.pop()
-                    known[last] -= 1
-                    hidden -= hides
-                    if last == name:
-                        break
+            for about in elements.end(name):
+                leave(*about)
             gap += costs.get(name, unseen)
             continue
         key, no_article = marked(name, m[4])
         cost = costs.get(key, unseen)
         gap += cost
         if name not in EMPTY and not m[4].endswith("/"):
-            within = known["article"] or known["main"]
-            hides = no_article or (name == "header" and not within) or (cost >= DEAR and name in ("div", "section", "ul", "table"))
-            open_tags.append((name, hides))
-            known[name] += 1
+            within = elements.known["article"] or elements.known["main"]
+            hides = no_article or (name == "header" and not within)
+            dear = cost >= DEAR and not within and name in ("div", "section", "ul", "table")
+            elements.start(name, (hides, (len(blocks), articles) if dear else None))
             hidden += hides
+            articles += name in ("article", "main") and not hidden
     if not hidden:
         close()
+    for _, about in elements.stack:
+        leave(*about)
+    if not articles:  # nothing tells that the text is elsewhere
+        apart.clear()
 
     best, found, here, start = 0.0, (0, 0), 0.0, 0
     for i, (before, score, _) in enumerate(blocks):
@@ -142,10 +182,12 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             here, start = 0.0, i
         else:
             here -= before
+        if i in apart:
+            continue
         here += score
         if here > best:
             best, found = here, (start, i + 1)
-    return "\n\n".join(text for *_, text in blocks[slice(*found)])
+    return "\n\n".join(blocks[i][2] for i in range(*found) if i not in apart)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,18 @@ def test_the_article_is_found_without_what_surrounds_it(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_elements_around_the_article_do_not_hide_it(spark):
+    text = "A heading\n\nThe text of the page in a few more words."
+    body = "<h1>A heading</h1><p>The text of the page in a few more words.</p>"
+    teaser = "<div class='teasers'><p>Many other things that one could read here as well on another day, if one had the time</p></div>"
+    site = [f"<body><div id='wrapper'><div class='page'>{teaser}<article>{body}<p>This was page {i}.</p></article></div>{teaser}</div></body>"
+            for i in range(60)]
+    pages = [*site, f"<div class='teasers'><main>{body}</main></div>", f"<div class='teasers'>{body}</div>",
+             f"<article><div class='teasers'>{body}</div></article>"]
+    found = extract_text(spark.createDataFrame([(i, "u", p, 1, 1) for i, p in enumerate(pages)], PAGES)).select("page_id", "text")
+    assert dict(map(tuple, found.collect())) == {i: f"{text}\n\nThis was page {i}." if i < 60 else text for i in range(63)}
+
+
 def test_very_long_page():
     assert len(main_text("<p>" + "word " * 400_000 + "</p>", {})) == 1_999_999
 
