@@ -33,19 +33,32 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mar
                    "sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and words in class names that mark what isn't part of an article.
-NO_ARTICLE = frozenset("nav footer aside form menu dialog head".split())
+NO_ARTICLE = frozenset("nav footer aside menu dialog head".split())
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disclaimer footer form login masthead menu nav navbar navigation newsletter notice notices "
                   "pagination popup promo related reply replies share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
+WHOLE = frozenset("html body main article".split())  # never hidden by a mark
+# What the start of an element ends if its end tag was left out, and the elements beyond which that doesn't reach.
+TABLE = frozenset(["table"])
+ENDS = {
+    **dict.fromkeys("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                    "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split(),
+                    (frozenset(["p"]), frozenset("table caption td th".split()))),
+    "li": (frozenset(["li", "p"]), frozenset("ul ol menu dir table td th".split())),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd", "p"]), frozenset("dl table td th".split()))),
+    **dict.fromkeys(["td", "th"], (frozenset("td th caption".split()), TABLE)),
+    "tr": (frozenset("tr td th caption colgroup".split()), TABLE),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset("thead tbody tfoot tr td th caption colgroup".split()), TABLE)),
+}
 DEAR = 3.0  # from this cost on an element apart from a page's articles counts as no part of them
 
 
 def marked(name: str, attributes: str) -> tuple[str, bool]:
-    """The key of an element, its tag with its class names, and whether a mark says it is no article."""
+    """The key of an element, its tag with its class names, and whether a mark says it is no article, unless it holds one."""
     found = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
     key = ".".join([name, *found.split()]) if found else name
-    return key, name in NO_ARTICLE or bool(found and MARKS.intersection(re.split(r"[^a-z]+", found)))
+    return key, name == "form" or bool(found and name not in WHOLE and MARKS.intersection(re.split(r"[^a-z]+", found)))
 
 
 class OpenElements:
@@ -67,6 +80,21 @@ class OpenElements:
             self.known[last] -= 1
             yield about
 
+    def end_before(self, name: str) -> Iterator[Any]:
+        """Close what the start of an element ``name`` ends; yields what was remembered about each."""
+        ended, limits = ENDS.get(name, ((), ()))
+        size = len(self.stack)
+        if any(self.known[n] for n in ended):
+            for i in range(len(self.stack) - 1, -1, -1):
+                if self.stack[i][0] in limits:
+                    break
+                if self.stack[i][0] in ended:
+                    size = i
+        while len(self.stack) > size:
+            last, about = self.stack.pop()
+            self.known[last] -= 1
+            yield about
+
 
 def count_tags(page: str) -> Counter:
     """(key, inside) counts of the start tags inside and outside of the page's only article; none if it has not just one.
@@ -81,9 +109,8 @@ def count_tags(page: str) -> Counter:
         if name == "article":
             inside = not m[2]
             articles += inside
-        if m[2]:
-            for _ in elements.end(name):
-                pass
+        for _ in elements.end(name) if m[2] else elements.end_before(name):
+            pass
         if not name or m[2]:
             continue
         key = marked(name, m[4])[0]
@@ -118,9 +145,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     blocks: list[tuple[float, float, str]] = []  # what the tags before a block cost, its score, its text
     words: list[str] = []
     gap = spent = 0.0
-    elements = OpenElements()  # with whether each hides its text, and for dear ones the blocks and articles before it
-    apart: set[int] = set()  # blocks in dear elements without an article
-    hidden = articles = 0
+    elements = OpenElements()  # with whether each hides its text, and for marked and dear ones what came before them
+    doubtful: list[tuple[bool, range, int, int]] = []  # marked or just dear, its blocks, the articles and mains in it
+    hidden = articles = mains = 0
 
     def close() -> None:
         nonlocal gap, spent
@@ -133,11 +160,11 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
         words.clear()
         spent = 0.0
 
-    def leave(hides: bool, before: tuple[int, int] | None) -> None:
+    def leave(hides: bool, before: tuple[bool, int, int, int] | None) -> None:
         nonlocal hidden
         hidden -= hides
-        if before and before[1] == articles:
-            apart.update(range(before[0], len(blocks)))
+        if before and before[1] < len(blocks):
+            doubtful.append((before[0], range(before[1], len(blocks)), articles - before[2], mains - before[3]))
 
     for m in TOKEN.finditer(page or ""):
         if m[5] is not None:
@@ -159,22 +186,30 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
                 leave(*about)
             gap += costs.get(name, unseen)
             continue
-        key, no_article = marked(name, m[4])
+        for about in elements.end_before(name):
+            leave(*about)
+        key, mark = marked(name, m[4])
         cost = costs.get(key, unseen)
         gap += cost
         if name not in EMPTY and not m[4].endswith("/"):
             within = elements.known["article"] or elements.known["main"]
-            hides = no_article or (name == "header" and not within)
+            hides = name in NO_ARTICLE or (name == "header" and not within)
             dear = cost >= DEAR and not within and name in ("div", "section", "ul", "table")
-            elements.start(name, (hides, (len(blocks), articles) if dear else None))
+            elements.start(name, (hides, (mark, len(blocks), articles, mains) if mark or dear else None))
             hidden += hides
-            articles += name in ("article", "main") and not hidden
+            if not hidden:
+                articles += name == "article" and "comment" not in key
+                mains += name == "main"
     if not hidden:
         close()
     for _, about in elements.stack:
         leave(*about)
-    if not articles:  # nothing tells that the text is elsewhere
-        apart.clear()
+    # A mark on an element around the main part or all articles is about the layout.  What a tag costs only
+    # tells something about elements without an article, on pages that have one elsewhere.
+    apart = bytearray(len(blocks))
+    for mark, inside, a, m in doubtful:
+        if not m and (not a or a < articles if mark else not a and articles + mains):
+            apart[inside.start:inside.stop] = b"\1" * len(inside)
 
     best, found, here, start = 0.0, (0, 0), 0.0, 0
     for i, (before, score, _) in enumerate(blocks):
@@ -182,12 +217,12 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             here, start = 0.0, i
         else:
             here -= before
-        if i in apart:
+        if apart[i]:
             continue
         here += score
         if here > best:
             best, found = here, (start, i + 1)
-    return "\n\n".join(blocks[i][2] for i in range(*found) if i not in apart)
+    return "\n\n".join(blocks[i][2] for i in range(*found) if not apart[i])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -35,6 +35,20 @@ def test_elements_around_the_article_do_not_hide_it(spark):
     assert dict(map(tuple, found.collect())) == {i: f"{text}\n\nThis was page {i}." if i < 60 else text for i in range(63)}
 
 
+def test_marks_hide_neither_the_article_nor_what_follows_an_open_paragraph():
+    text = "The text of the page in a few more words."
+    for page in (f"<html class='no-cookies'><body class='has-sidebar'><p>{text}</body></html>",
+                 f"<article class='post social'><p>{text}</article>", f"<main id='form'><p>{text}</main>",
+                 f"<div class='content-sidebar-wrap'><main><p>{text}</main><div class='sidebar'>Or read this</div></div>",
+                 f"<form id='page'><article><p>{text}</article></form>",
+                 f"<article><p class='notice'>Note<p>{text}</article>", f"<article><p class='notice'>Note<div>{text}</div></article>",
+                 f"<ul><li class='ad'>Buy<ul><li>this</ul><li>{text}</ul>", f"<dl><dt class='ad'>Buy<dd>{text}</dl>",
+                 f"<table><tr class='ad'><td>Buy<tr><td class='ad'>this<td>{text}</table>",
+                 f"<article><p>{text}</p><div class='related'><article>Another one to read</article></div></article>",
+                 f"<div><p>{text}</p></div><div id='comments'><article class='comment'>I disagree with it</article></div>"):
+        assert main_text(page, {}) == text, page
+
+
 def test_very_long_page():
     assert len(main_text("<p>" + "word " * 400_000 + "</p>", {})) == 1_999_999
 
