@@ -88,7 +88,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_labelled: int) -> D
 
 
 def telling_features(sample: DataFrame, most: int) -> list[str]:
-    """Up to ``most`` features that are far more frequent in toxic texts, the most telling first."""
+    """Up to ``most`` features that are far more frequent in toxic texts, the most telling first.
+
+    Each stands in five toxic texts at least: of rarer ones many do so by chance, and a long text has some of those.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for batch in batches:
@@ -102,7 +105,7 @@ def telling_features(sample: DataFrame, most: int) -> list[str]:
 
     size = sample.agg(F.count_if(F.col("toxic") == 0).alias("_n0"), F.count_if(F.col("toxic") == 1).alias("_n1"))
     counts = (sample.mapInPandas(count, "feature string, clean bigint, toxic bigint").groupBy("feature")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 5"))
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 5"))
     toxic, clean = (F.col("toxic") + 0.5) / (F.col("_n1") + 1), (F.col("clean") + 0.5) / (F.col("_n0") + 1)
     ranked = (counts.join(F.broadcast(size)).where((toxic > 4 * clean) & (toxic > 0.01))
               .orderBy((toxic * F.log(toxic / clean)).desc(), "feature").limit(most))
@@ -110,11 +113,13 @@ def telling_features(sample: DataFrame, most: int) -> list[str]:
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_features: int = 500,
-                 severe_share: float = 0.02) -> SeverityModel | None:
+                 severe_insults: int = 3) -> SeverityModel | None:
     """Fit the model on a bounded sample of labelled documents; None without labels of both kinds.
 
-    The labels tell toxic from clean only.  A toxic document is graded severe when
-    at least ``severe_share`` of its distinct words are among the telling toxic ones.
+    The labels tell toxic from clean only.  A toxic document is graded severe when at
+    least ``severe_insults`` distinct words are among the telling toxic ones.  Like the
+    model's sum this counts words whatever the length of the text; grades by their share
+    would push the weights down until a single insult no longer makes a text toxic.
     """
     sample = saved(labelled_sample(docs, labels, most_labelled))
     chosen = telling_features(sample, most_features)
@@ -123,10 +128,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(t) for t in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "n_words": [sum(f[-1] != "-" for f in x) for x in found],
+            yield pd.DataFrame({"toxic": batch["toxic"],
                                 "present": [sorted(number[f] for f in x if f in number) for x in found]})
 
-    rows = sample.mapInPandas(locate, "toxic int, n_words int, present array<int>").toPandas()
+    rows = sample.mapInPandas(locate, "toxic int, present array<int>").toPandas()
     toxic = rows["toxic"].to_numpy(int)
     if not chosen or not 0 < toxic.sum() < len(toxic):
         return None
@@ -134,9 +139,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000
     hits = np.array([np.bincount(p, minlength=len(chosen)) for p in (
         np.concatenate([p for p, t in zip(present, toxic) if t == k]).astype(int) for k in (0, 1))])
     insults = {i for i, f in enumerate(chosen) if f[-1] != "-" and hits[1, i] > 20 * hits[0, i]}
-    share = np.array([sum(i in insults for i in p) for p in present]) / rows["n_words"].clip(lower=1)
-    grades = toxic + (toxic & (share >= severe_share))
-    weights, thresholds = fit_grades(present, grades.to_numpy(int), len(chosen))
+    grades = toxic + (toxic & (np.array([sum(i in insults for i in p) for p in present]) >= severe_insults))
+    weights, thresholds = fit_grades(present, grades, len(chosen))
     return SeverityModel({f: float(w) for f, w in zip(chosen, weights)}, thresholds)
 
 

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from random import Random
 
 import pytest
 import sentencepiece
@@ -67,6 +68,18 @@ def test_toxic_texts_score_higher(spark, odd):
     assert fit_severity(odd, labels.limit(0)) is None and score_severity(odd, None).count() == 5
 
 
+def test_one_insult_is_enough_in_short_and_long_texts(spark):
+    # made-up texts: every fourth has one or four insults, every other is long
+    random = Random(4)
+    insults = ["oaf", "twit", "dolt", "knave", "lout", "cad"]
+    rows = [(i, " ".join(random.choices([f"{n}word" for n in range(3000)], k=(8, 400)[i // 4 % 2])
+                         + random.sample(insults, (1, 4)[i // 8 % 2] if i % 4 == 0 else 0))) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic").where("doc_id < 1200")
+    scored = score_severity(docs, fit_severity(docs, labels)).where("doc_id >= 1200")
+    assert scored.where("toxic and doc_id % 4 = 0").count() >= 297 and scored.where("toxic and doc_id % 4 > 0").count() <= 3
+
+
 def test_ids_equal_the_library_s(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
