@@ -114,7 +114,7 @@ class MergeEncoder:
     def encode(self, text: str) -> array:
         """All ids of ``text`` between the begin and end ids."""
         words = text.split(" ") if text else []
-        if "" in words:  # several spaces in a row belong together
+        if "" in words or SPACE in text:  # several spaces in a row belong together, also those written as U+2581
             words = [u[1:] for u in UNIT.findall(SPACE + text.replace(" ", SPACE))]
         here, long = self.young, {}
         missing = set(words).difference(here)

@@ -83,7 +83,7 @@ def test_one_insult_is_enough_in_short_and_long_texts(spark):
 def test_ids_equal_the_library_s(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ["Hello  world ", " a\nb\t c", "naïve 漢字 🙂", "▁x ▁▁ y", "<s> </s>", "z" * 3000, " "]
+    texts = ["Hello  world ", " a\nb\t c", "naïve 漢字 🙂", "▁x ▁▁ y", "a ▁ ▁ b", "▁ ▁", "▁▂ ▁ ▃▁ ▁\n▁ ▁", "<s> </s>", "z" * 3000, " "]
     docs = odd.unionByName(spark.createDataFrame([(100 + i, t, "s", "en", 1) for i, t in enumerate(texts)], DOCS))
     for r in encode_documents(docs, path).collect():
         ids = library.encode(r["text"] or "", add_bos=True, add_eos=True)
