@@ -44,9 +44,11 @@ def validity_intervals(statements: DataFrame) -> DataFrame:
     several at one time 'block' counts before 'allow' and that before a removal.  Statements
     without entry or time are left out.
     """
+    entry = F.rtrim(F.col("entry"), F.lit("/"))
+    host = F.regexp_extract(entry, "^[^/]*", 0)  # in any case, unlike the path
     rank = F.when(F.col("verdict") == "block", 2).when(F.col("verdict") == "allow", 1).otherwise(0)
     one_each = (statements.where("entry is not null and stated_at is not null")
-                .groupBy(F.lower(F.rtrim(F.col("entry"), F.lit("/"))).alias("entry"), F.col("stated_at").alias("valid_from"))
+                .groupBy(F.concat(F.lower(host), F.regexp_extract(entry, "(?s)^[^/]*(.*)", 1)).alias("entry"), F.col("stated_at").alias("valid_from"))
                 .agg(F.max_by("verdict", rank).alias("verdict")))
     later = F.lead("valid_from").over(Window.partitionBy("entry").orderBy("valid_from"))
     return one_each.withColumn("valid_to", later).where("verdict is not null")

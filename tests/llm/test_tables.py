@@ -94,13 +94,14 @@ def test_lists_apply_as_they_stood_at_fetch_time(spark):
     day = lambda d: datetime(2024, 1, d)
     statements = spark.createDataFrame([
         ("Example.org", "block", day(5)), ("example.org", None, day(10)), ("example.org/ok/", "allow", day(6)),
-        ("bad.test", "block", day(1)), ("bad.test", "block", day(1)), (None, "block", day(1))],
+        ("bad.test", "block", day(1)), ("bad.test", "block", day(1)), (None, "block", day(1)), ("Mall.test/Shop/", "block", day(1))],
         "entry string, verdict string, stated_at timestamp")
     captures = [("https://www.example.org/a", 4, False, None), ("https://www.example.org/a", 5, True, "example.org"),
                 ("https://www.example.org/a", 10, False, None), ("http://EXAMPLE.org:80/ok/x?q", 7, False, "example.org/ok"),
                 ("http://example.org/okay", 7, True, "example.org"), ("http://notbad.test/", 7, False, None),
                 ("http://bad.test", 7, True, "bad.test"), ("no url", 7, False, None), (None, 7, False, None),
-                ("http://bad.test", 7, True, "bad.test")]
+                ("http://bad.test", 7, True, "bad.test"), ("http://mall.test/Shop/a", 7, True, "mall.test/Shop"),
+                ("http://mall.test/shop", 7, False, None)]
     rows = spark.createDataFrame([(u, day(d), "x") for u, d, *_ in captures], "url string, fetched_at timestamp, entry string")
     found = judge_captures(rows, statements).select("url", F.dayofmonth("fetched_at"), "blocked", "entry").collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, captures))
