@@ -34,6 +34,18 @@ def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return target.unionByName(fresh)
 
 
+def add_absent(batch: DataFrame, path: str, keys: Sequence[str], delivery: str) -> None:
+    """Add the rows of ``batch`` (unique by ``keys``) that the stored table at ``path`` doesn't hold yet.
+
+    The table has a folder for each delivery, in which its new rows appear at once when
+    the write is complete; nothing else is touched.  A delivery that comes again, or was
+    interrupted, is compared with the others only and so gives the same rows.
+    """
+    others = batch.sparkSession.read.parquet(path).where(F.col("delivery") != delivery)
+    fresh = batch.join(others.select(*keys), list(keys), "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{path}/delivery={delivery}")
+
+
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order: Sequence["By"] | None = None) -> DataFrame:
     """Upsert: a batch row replaces the stored row with its key; new keys are added.
@@ -124,15 +136,16 @@ def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def cascade_key_update(child: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
+def cascade_key_update(child: DataFrame, column: str, key_map: DataFrame, orphans: str = "keep") -> DataFrame:
     """Rewrite ``column`` through ``key_map`` (columns ``old``, ``new``), as ON UPDATE CASCADE does.
 
-    Values absent from the map stay as they are; the map has one row per old key.
+    The map has one row per old key.  Values absent from it stay as they are, or turn null if
+    ``orphans`` is "clear", for when an old value could be taken for a new key.
     """
     renamed = key_map.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
     joined = child.join(renamed, child[column] == renamed["__old"], "left")
-    return joined.select(*[F.coalesce(F.col("__new"), F.col(c)).alias(c) if c == column else F.col(c)
-                           for c in child.columns])
+    new = F.coalesce("__new", column) if orphans == "keep" else F.col("__new")
+    return joined.select(*[new.alias(c) if c == column else F.col(c) for c in child.columns])
 
 
 def delete_parents(parent: DataFrame, doomed: DataFrame, child: DataFrame, key: str,
@@ -141,10 +154,14 @@ def delete_parents(parent: DataFrame, doomed: DataFrame, child: DataFrame, key:
     """Delete the parent rows whose ``key`` is in ``doomed``; return (parents, children).
 
     ``restrict`` keeps any parent still referenced by a child (as ON DELETE
-    RESTRICT refuses it); ``set_null`` deletes them all and nulls the child
-    references, which is refused for a required column.
+    RESTRICT refuses it); ``cascade`` deletes them all with their children;
+    ``set_null`` deletes them all and nulls the child references, which is
+    refused for a required column.
     """
     gone = doomed.select(key).distinct()
+    if action == "cascade":
+        return (parent.join(gone, key, "left_anti"),
+                child.join(gone.select(F.col(key).alias(child_column)), child_column, "left_anti").select(*child.columns))
     if action == "restrict":
         blocked = gone.join(child.select(F.col(child_column).alias(key)), key, "left_semi")
         gone = gone.join(blocked, key, "left_anti")

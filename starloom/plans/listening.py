@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import (calendar_parts, from_epoch_millis,
                                      from_epoch_whole_seconds, weekday_monday0,
                                      weekday_name, weekday_sunday0)
-from starloom.operators.keys import By, dense_key, first_per_key, last_per_key
+from starloom.operators.keys import By, dense_key, first_per_key, last_per_key, sparse_key
 from starloom.operators.quality import (null_rows, orphan_rows,
                                         repeated_key_rows, write_violations)
 from starloom.operators.topk import top_k
@@ -346,7 +346,7 @@ def songplays_by_title(events: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = projected.join(songs, "song").select(
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
         "user_agent", "year", F.month("start_time").alias("month")).distinct()
-    return dense_key(matched, "songplay_id")
+    return sparse_key(matched, "songplay_id")
 
 
 def dim_time_lake(events: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from starloom.operators.clustered import key_lookup, write_clustered
 from starloom.operators.keys import By, last_per_key
 from starloom.plans.common import Tables, WriteLog
 from starloom.session import scratch_path
+from starloom.sources.files import file_below
+from starloom.sources.tables import LISTEN_EVENTS
 
 EXTRACT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId"]
@@ -110,6 +112,42 @@ def build_query_tables(events: DataFrame, out_dir: str) -> DataFrame:
     return log.counts()
 
 
+# Stands for an empty text while CSV is read, which has no other way to tell it from null.
+EMPTY_TEXT = "\0empty\0"
+
+
+def read_daily_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The events of all CSV files below ``root``, with ``log_file`` from the file's path and ``_record``.
+
+    A file holds a header and all columns of the event log but ``log_file``; fields may be quoted, and
+    an unquoted empty one is null.  ``_record`` is the text of a damaged record, which has fewer
+    or more fields or one of another type, and null for the others.
+    """
+    fields = [field.split() for field in LISTEN_EVENTS.split(", ") if not field.startswith("log_file ")]
+    raw = (spark.read.schema(", ".join(map(" ".join, fields)) + ", _record string").option("columnNameOfCorruptRecord", "_record")
+           .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True).option("emptyValue", EMPTY_TEXT)
+           .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(root))
+    text = {name: F.when(F.col(name) == EMPTY_TEXT, "").otherwise(F.col(name)) for name, kind in fields if kind == "string"}
+    return raw.withColumns(text).withColumn("log_file", F.regexp_replace(file_below(root), r"\.csv$", ""))
+
+
+def build_query_tables_from_csv(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Build the extract and the keyed tables from daily CSV files; damaged records are kept aside.
+
+    The files are parsed once.  Damaged records enter no table but are written to
+    ``rejected_records`` with their file.  Returns the rows of each output.
+    """
+    damaged = F.when(F.col("_record").isNull(), "whole").otherwise("damaged")
+    (read_daily_csv(spark, root).withColumn("outcome", damaged)
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/records"))
+    records = spark.read.parquet(f"{out_dir}/records")
+    counts = build_query_tables(records.where("outcome = 'whole'").drop("outcome", "_record"), out_dir)
+    log = WriteLog(spark)
+    log.parquet("rejected_records", records.where("outcome = 'damaged'").select("log_file", F.col("_record").alias("record")),
+                f"{out_dir}/rejected_records")
+    return counts.unionAll(log.counts())
+
+
 # --- lookups ----------------------------------------------------------------
 
 HOT_LISTENER = "26"

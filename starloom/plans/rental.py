@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import interval_excess
@@ -218,6 +218,17 @@ def revenue_by_cashier(payments, staff) -> DataFrame:
             .orderBy(F.col("revenue").desc(), "staff_id"))
 
 
+def cashier_sales(payments, staff, out_path: str) -> DataFrame:
+    """What was taken under each cashier's name; namesakes share a row.
+
+    The payments are written to ``out_path`` with their cashier's name, which answers this without a join.
+    """
+    named = payments.join(staff.select("staff_id", _full_name("first_name", "last_name").alias("cashier_name")), "staff_id")
+    named.select("payment_id", "staff_id", "cashier_name", "amount").write.mode("overwrite").parquet(out_path)
+    return (payments.sparkSession.read.parquet(out_path).groupBy("cashier_name")
+            .agg(F.sum("amount").cast(MONEY).alias("total")))
+
+
 # --- stock, balance and rewards ---------------------------------------------
 
 def open_rentals(rentals) -> DataFrame:
@@ -436,6 +447,32 @@ def read_payments_between(spark, path: str, start: dt.datetime, end: dt.datetime
                                 & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
 
 
+def copies_out_per_day(rentals: DataFrame, film_copies: DataFrame) -> DataFrame:
+    """Per store and date: how many of its copies were out, beside all it holds.
+
+    A rental covers its dates from first to last, an open one up to the last date known.
+    Overlapping rentals of a copy are merged to one stay.  Stays count up on their first day and
+    down after their last, so nothing is unfolded to days but the few totals per store.
+    """
+    day = lambda c: F.col(c).cast("date")
+    last = rentals.agg(F.greatest(F.max(day("rental_date")), F.max(day("return_date")))).first()[0]
+    out = (rentals.select("inventory_id", day("rental_date").alias("first"), F.coalesce(day("return_date"), F.lit(last).cast("date")).alias("last"))
+           .where("first <= last").join(film_copies.select("inventory_id", "store_id"), "inventory_id"))
+    of_copy = Window.partitionBy("inventory_id").orderBy("first", "last")
+    until = F.max("last").over(of_copy.rowsBetween(Window.unboundedPreceding, -1))
+    # only what reaches beyond the earlier stays of a copy counts
+    added = (out.withColumn("first", F.greatest("first", F.date_add(until, 1))).where("first <= last")
+             .select("store_id", F.inline(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("n")),
+                                                  F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("n"))))))
+    of_store = Window.partitionBy("store_id").orderBy("day")
+    totals = (added.groupBy("store_id", "day").agg(F.sum("n").alias("n"))
+              .select("store_id", "day", F.sum("n").over(of_store).alias("copies_out"), F.lead("day").over(of_store).alias("next"))
+              .where("copies_out > 0"))
+    held = film_copies.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies_held"))
+    days = F.explode(F.sequence("day", F.date_sub("next", 1)))
+    return totals.select("store_id", days.alias("day"), "copies_out").join(held, "store_id")
+
+
 # --- entry points -----------------------------------------------------------
 
 def run_payment_period(spark, tables_dir):
@@ -569,3 +606,13 @@ def run_rental_integrity_checks(spark, tables_dir, out_path: str | None = None):
 def run_partition_payments_by_month(spark, tables_dir, out_path: str | None = None):
     return partition_payments_by_month(Tables(spark, tables_dir).payments,
                                        out_path or scratch_path(spark, "payments_by_month"))
+
+
+def run_cashier_sales(spark, tables_dir, out_path: str | None = None):
+    t = Tables(spark, tables_dir)
+    return cashier_sales(t.payments, t.staff, out_path or scratch_path(spark, "cashier_payments"))
+
+
+def run_copies_out_per_day(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return copies_out_per_day(t.rentals, t.film_copies)

@@ -267,6 +267,22 @@ def revenue_by_customer(star: RentalStar) -> DataFrame:
             .select("customer_key", "first_name", "last_name", "payments", "revenue"))
 
 
+def spend_per_renter(star: RentalStar) -> DataFrame:
+    """What each renter with a sale has spent."""
+    spent = star.fact_sales.groupBy("customer_key").agg(F.sum("sales_amount").cast(MONEY).alias("total"))
+    return spent.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key").select("customer_id", "total")
+
+
+def big_spender_purchases(star: RentalStar, over: int = 30) -> DataFrame:
+    """Every sale of the renters who spent more than ``over`` in total: who, which film, which store, and the total."""
+    spenders = spend_per_renter(star).where(F.col("total") > over)
+    customers = star.dim_customer.select("customer_key", "customer_id", "first_name", "last_name").join(spenders, "customer_id")
+    stores = star.dim_store.select("store_key", "store_id", F.col("district").alias("store_district"))
+    return (star.fact_sales.join(customers, "customer_key").join(star.dim_movie.select("movie_key", "title"), "movie_key")
+            .join(stores, "store_key")
+            .select("customer_id", "first_name", "last_name", "title", "store_id", "store_district", "sales_amount", "total"))
+
+
 # --- entry points -----------------------------------------------------------
 
 def _star(spark: SparkSession, tables_dir: str) -> RentalStar:
@@ -351,3 +367,11 @@ def run_large_payments(spark, tables_dir):
 
 def run_revenue_by_customer(spark, tables_dir):
     return revenue_by_customer(_star(spark, tables_dir))
+
+
+def run_spend_per_renter(spark, tables_dir):
+    return spend_per_renter(_star(spark, tables_dir))
+
+
+def run_big_spender_purchases(spark, tables_dir):
+    return big_spender_purchases(_star(spark, tables_dir))

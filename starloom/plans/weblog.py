@@ -54,32 +54,46 @@ def _size(token: Column) -> Column:
             .when(token.rlike("^[0-9]+$"), token.try_cast("bigint")))
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Accepted lines as typed request rows (repeats kept)."""
+def _request_columns() -> list[Column]:
     t = F.col("__t")
     date_time = F.concat(t[3], F.lit(" "), t[4])
-    return _with_tokens(lines).where("__accepted").select(
-        t[0].alias("host"), t[1].alias("client_id"), t[2].alias("user_id"),
-        date_time.alias("date_time"), t[5].alias("method"), t[6].alias("endpoint"),
-        t[7].alias("protocol"), t[8].cast("int").alias("response_code"), _size(t[9]).alias("size"),
-        parse_access_log_time(date_time).alias("ts"))
+    return [t[0].alias("host"), t[1].alias("client_id"), t[2].alias("user_id"),
+            date_time.alias("date_time"), t[5].alias("method"), t[6].alias("endpoint"),
+            t[7].alias("protocol"), t[8].cast("int").alias("response_code"), _size(t[9]).alias("size"),
+            parse_access_log_time(date_time).alias("ts")]
+
+
+def parse_access_log(lines: DataFrame) -> DataFrame:
+    """Accepted lines as typed request rows (repeats kept)."""
+    return _with_tokens(lines).where("__accepted").select(*_request_columns())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not valid requests, one row per distinct text with its count."""
-    return (_with_tokens(lines).where(~F.col("__accepted"))
-            .groupBy("value").agg(F.count(F.lit(1)).alias("lines")))
+    return _count_lines(_with_tokens(lines).where(~F.col("__accepted")))
+
+
+def _count_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("value").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def parse_and_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write accepted rows to ``out_dir/requests`` and rejects to ``out_dir/rejects``.
+    """Write accepted rows and rejected lines to ``out_dir/lines``, counts of the rejects to ``out_dir/rejects``.
 
-    Returns the typed request table read back from storage.
+    One pass over the log sorts the lines into two partitions.  Returns the typed request
+    table read back from storage.
     """
     spark = lines.sparkSession
-    parse_access_log(lines).write.mode("overwrite").parquet(f"{out_dir}/requests")
-    rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/requests")
+    tokens = _with_tokens(lines)
+    # a rejected line has no fields to convert
+    fields = F.when(F.col("__accepted"), F.col("__t")).alias("__t")
+    parsed = tokens.select("__accepted", F.when(~F.col("__accepted"), F.col("value")).alias("value"), fields)
+    outcome = F.when(F.col("__accepted"), "accepted").otherwise("rejected").alias("outcome")
+    (parsed.select(outcome, "value", *_request_columns())
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/lines"))
+    stored = spark.read.parquet(f"{out_dir}/lines")
+    _count_lines(stored.where("outcome = 'rejected'")).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return stored.where("outcome = 'accepted'").select(*PARSED_COLUMNS)
 
 
 def top_hosts(requests: DataFrame, k: int = 10) -> DataFrame:
@@ -112,6 +126,19 @@ def requests_per_hour(requests: DataFrame) -> DataFrame:
                  F.sum("size").cast("bigint").alias("bytes")))
 
 
+def broken_links(requests: DataFrame) -> DataFrame:
+    """Endpoints that answered 404: all requests, the failed ones, their hosts, and when the endpoint last worked.
+
+    Requests are first added up per endpoint and host, so that hosts are counted without keeping sets of them.
+    """
+    missing, works = F.col("response_code") == 404, F.col("response_code").between(200, 399)
+    by_host = requests.groupBy("endpoint", "host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(missing).alias("not_found"), F.max(F.when(works, F.col("ts"))).alias("last_found"))
+    return by_host.groupBy("endpoint").agg(
+        F.sum("requests").alias("requests"), F.sum("not_found").alias("not_found"), F.count_if(F.col("not_found") > 0).alias("hosts"),
+        F.max("last_found").alias("last_found")).where(F.col("not_found") > 0)
+
+
 # --- entry points -----------------------------------------------------------
 
 def _requests(spark, tables_dir) -> DataFrame:
@@ -145,3 +172,7 @@ def run_approx_distinct_hosts_per_day(spark, tables_dir):
 
 def run_access_requests_per_hour(spark, tables_dir):
     return requests_per_hour(_requests(spark, tables_dir))
+
+
+def run_broken_links(spark, tables_dir):
+    return broken_links(_requests(spark, tables_dir))

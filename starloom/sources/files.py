@@ -6,10 +6,14 @@ infer one and every column keeps the type the jobs expect.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -18,6 +22,13 @@ def read_json_tree(spark: SparkSession, root: str, schema: str) -> DataFrame:
             .option("pathGlobFilter", "*.json").json(root))
 
 
+def file_below(root: str) -> Column:
+    """The path below ``root`` of the file that a row was read from."""
+    folder = re.sub(r"^\w+:(//[^/]*)?", "", root.rstrip("/")) + "/"
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(path, folder, -1)
+
+
 def read_csv_tree(spark: SparkSession, root: str, schema: str, sep: str = ",") -> DataFrame:
     """Every CSV file below ``root`` with a header row; quoted fields may hold separators and quotes."""
     return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
@@ -84,10 +95,48 @@ def read_json(spark: SparkSession, pattern: str, schema: str | None = None) -> D
 
 
 def stage_json_by_paths(lines: DataFrame, paths: dict[str, tuple[str, str]]) -> DataFrame:
-    """Typed columns from raw JSON text lines through a JSON-path list.
+    """Typed columns from raw JSON lines (``value``) through a list of JSON paths, with what went wrong beside them.
 
-    ``paths`` maps each output column to (JSON path, type); a value that does
-    not convert becomes null instead of failing the load.
+    ``paths`` maps each output column to (JSON path, type).  ``failure`` is ``broken`` for a line
+    that is no JSON object, ``misfit`` for one with a value that its column's type can't
+    hold, else null.  A missing or null field gives null.  Other columns of ``lines`` stay.
     """
-    return lines.select(*[F.get_json_object(F.col("value"), p).try_cast(t).alias(c)
-                          for c, (p, t) in paths.items()])
+    parsed = lines.withColumn("_json", F.when(F.col("value").rlike(r"^\s*\{"), F.try_parse_json("value")))
+    typed = {c: F.try_variant_get("_json", path, kind) for c, (path, kind) in paths.items()}
+
+    def misfit(column: str) -> Column:
+        given = F.try_variant_get("_json", paths[column][0], "variant")
+        return given.isNotNull() & ~F.is_variant_null(given) & typed[column].isNull()
+
+    failure = F.when(F.col("_json").isNull(), "broken").when(reduce(or_, map(misfit, paths)), "misfit")
+    return parsed.select(*lines.columns, *[value.alias(c) for c, value in typed.items()], failure.alias("failure"))
+
+
+# How the characters that structure a file of ;-separated values are written within a value, the backslash last.
+ESCAPES = {";": "\\s", "\n": "\\n", "\r": "\\r", "\\": "\\b"}
+NULL = "\\N"
+
+
+def write_exports(df: DataFrame, folder: str, parts: int = 4) -> None:
+    """``df`` as ``parts`` gzip files of ;-separated text in a new ``folder``, from which :func:`load_exports` restores every value."""
+    def field(column: str) -> Column:
+        text = F.replace(F.col(column).cast("string"), F.lit("\\"), F.lit(ESCAPES["\\"]))
+        for plain, escaped in ESCAPES.items():
+            if plain != "\\":
+                text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.coalesce(text, F.lit(NULL))
+
+    df.repartition(parts).select(F.concat_ws(";", *map(field, df.columns))).write.option("compression", "gzip").text(folder)
+
+
+def load_exports(spark: SparkSession, prefix: str, schema: StructType) -> DataFrame:
+    """All gzip files whose paths begin with ``prefix`` as one table; a value that doesn't fit its type stops the load."""
+    fields = F.split("value", ";", -1)
+
+    def value(at: int) -> Column:
+        text = F.when(fields[at] != NULL, fields[at])
+        for plain, escaped in ESCAPES.items():
+            text = F.replace(text, F.lit(escaped), F.lit(plain))
+        return text.cast(schema[at].dataType).alias(schema[at].name)
+
+    return spark.read.text(f"{prefix}*").select(*map(value, range(len(schema))))

@@ -88,9 +88,9 @@ def test_time_functions(spark):
     assert [r[0] for r in s.select(parse_access_log_time("s")).collect()] == [dt.datetime(2023, 6, 30, 18, 30, 1), None]
 
 
-def test_sql_event_hour(spark):
+def test_sql_get_hour(spark):
     register_sql_functions(spark)
-    assert spark.sql("SELECT event_hour(1541037989035L)").collect()[0][0] == 2
+    assert spark.sql("SELECT get_hour(1541037989035L)").collect()[0][0] == 2
 
 
 def test_calendar_functions(spark):

@@ -6,6 +6,8 @@ from starloom.plans.reference_sql import reference_sql
 from tests.compare import assert_matches_sql, rows_of_spark
 
 QUERIES = {
+    "spend_per_renter": rs.run_spend_per_renter,
+    "big_spender_purchases": rs.run_big_spender_purchases,
     "dim_date": rs.run_dim_date,
     "dim_customer": rs.run_dim_customer,
     "dim_movie": rs.run_dim_movie,

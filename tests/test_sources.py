@@ -18,10 +18,10 @@ def test_csv_tree_keeps_quotes_and_commas(spark, tmp_path):
     d.mkdir()
     # made-up event lines for the test
     (d / "2018-11-01-events.csv").write_text(
-        'artist,song,length\r\n"Des\'ree","You Gotta Be, ""Live""",246.3\r\n,,\r\n', encoding="utf-8")
+        'artist,song,length\r\n"The Tin O\'Clocks","Left, Right, ""Wait""",101.5\r\n,,\r\n', encoding="utf-8")
     df = files.read_csv_tree(spark, str(tmp_path), "artist string, song string, length double")
     rows = sorted(map(tuple, df.collect()), key=str)
-    assert rows == sorted([("Des'ree", 'You Gotta Be, "Live"', 246.3), (None, None, None)], key=str)
+    assert rows == sorted([("The Tin O'Clocks", 'Left, Right, "Wait"', 101.5), (None, None, None)], key=str)
 
 
 def test_delimited_gzip_parts_equal_single_file(spark, tmp_path):
@@ -43,10 +43,13 @@ def test_delimited_gzip_parts_equal_single_file(spark, tmp_path):
 
 def test_json_paths_staging(spark):
     # made-up raw event lines for the test
-    lines = spark.createDataFrame([('{"userId": "7", "ts": 1541037989035, "len": "x"}',), ("not json",)], "value string")
-    df = files.stage_json_by_paths(lines, {"user_id": ("$.userId", "bigint"), "ts": ("$.ts", "bigint"),
-                                           "length": ("$.len", "double")})
-    assert [tuple(r) for r in df.collect()] == [(7, 1541037989035, None), (None, None, None)]
+    lines = ['{"user": {"id": "7"}, "ts": 1541037989035, "len": 1.5, "x": [1]}', '{"ts": null}', '{"ts": 5, "len": "n/a"}',
+             "not json", '{"ts": 5, "le', "", "[1]", "null", " {} "]
+    df = files.stage_json_by_paths(spark.createDataFrame([(x,) for x in lines], "value string"),
+                                   {"user_id": ("$.user.id", "bigint"), "ts": ("$.ts", "bigint"), "length": ("$.len", "double")})
+    assert [tuple(r)[1:] for r in df.collect()] == [
+        (7, 1541037989035, 1.5, None), (None, None, None, None), (None, 5, None, "misfit"),
+        *5 * [(None, None, None, "broken")], (None, None, None, None)]
 
 
 def test_catalog_helpers(spark, tmp_path):

@@ -7,6 +7,7 @@ from starloom.plans.reference_sql import reference_sql
 from tests.compare import assert_matches_sql, rows_of_spark
 
 QUERIES = {
+    "broken_links": W.run_broken_links,
     "access_log_rejects": W.run_access_log_rejects,
     "top_hosts": W.run_top_hosts,
     "top_endpoints": W.run_top_endpoints,
