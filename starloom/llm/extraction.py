@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import hashed_sample, read, slices
 
+# A quote begins a value only right after the equals sign; elsewhere it is a character like any other.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 # Comments, elements whose content is no text, tags, declarations and text, in this order.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|title|textarea|select|svg|iframe|object|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(script|style|template|noscript|title|textarea|select|svg|iframe|object|button)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strike strong sub "
                    "sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,6 +41,11 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "pagination popup promo related reply replies share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
 WHOLE = frozenset("html body main article".split())  # never hidden by a mark
+# Elements that lay out a page, where a mark may be one word of a longer name, as in main-nav.  Elsewhere and within
+# articles all other words of the name must be such as mean a part of a page: comment-list, but not social-history.
+LAYOUT = frozenset("aside center div footer header nav ol section table ul".split())
+PARTS = frozenset("area bar block box button buttons container content count form inner item items link links list outer posts row "
+                  "section signup title wrap wrapper".split())
 # What the start of an element ends if its end tag was left out, and the elements beyond which that doesn't reach.
 TABLE = frozenset(["table"])
 ENDS = {
@@ -51,14 +58,21 @@ ENDS = {
     "tr": (frozenset("tr td th caption colgroup".split()), TABLE),
     **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset("thead tbody tfoot tr td th caption colgroup".split()), TABLE)),
 }
+TITLE = 3.0  # what a page's main heading scores beside its words
 DEAR = 3.0  # from this cost on an element apart from a page's articles counts as no part of them
 
 
-def marked(name: str, attributes: str) -> tuple[str, bool]:
-    """The key of an element, its tag with its class names, and whether a mark says it is no article, unless it holds one."""
-    found = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
-    key = ".".join([name, *found.split()]) if found else name
-    return key, name == "form" or bool(found and name not in WHOLE and MARKS.intersection(re.split(r"[^a-z]+", found)))
+def marked(name: str, attributes: str, within: bool = False) -> tuple[str, bool]:
+    """The key of an element, its tag with its class names, and whether a mark says it is no article, unless it holds one.
+
+    ``within`` tells that the element itself stands in an article.
+    """
+    found = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if attributes else []
+    if name in WHOLE:
+        return ".".join([name, *found]), False
+    words = [frozenset(re.findall("[a-z]+", x)) for x in found]
+    strict = within or name not in LAYOUT
+    return ".".join([name, *found]), name == "form" or any(w & MARKS and not (strict and w - MARKS - PARTS) for w in words)
 
 
 class OpenElements:
@@ -122,10 +136,10 @@ def count_tags(page: str) -> Counter:
     return counts if articles == 1 else Counter()
 
 
-def tag_costs(pages: DataFrame, most_pages: int = 2000, most_keys: int = 10_000) -> dict[str, float]:
+def tag_costs(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
     """What each kind of tag costs, ln(1 + (outside + 1) / (inside + 1)), from up to ``most_pages`` labelled pages.
 
-    The pages are the same on every run; the ``most_keys`` most frequent kinds are kept.
+    The pages are the same on every run.  A kind that occurs only once says too little to be kept.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,12 +149,16 @@ def tag_costs(pages: DataFrame, most_pages: int = 2000, most_keys: int = 10_000)
     labelled = pages.where(F.lower("html").contains("<article"))
     counts = (hashed_sample(labelled, "html", most_pages)
               .mapInPandas(count, "key string, inside bigint, outside bigint").groupBy("key")
-              .agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy((F.col("i") + F.col("o")).desc(), "key"))
-    return {r.key: math.log1p((r.o + 1) / (r.i + 1)) for r in counts.limit(most_keys).collect()}
+              .agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).where("i + o > 1"))
+    return {r.key: math.log1p((r.o + 1) / (r.i + 1)) for r in counts.collect()}
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The blocks of the best-scoring run, joined by empty lines; empty if the page has no text of its own."""
+    """The blocks of the best-scoring run, joined by empty lines; empty if the page has no text of its own.
+
+    Tags within an article cost nothing, so the scan takes all its blocks, however short.  A class
+    that no labelled page has costs what its tag does without one.
+    """
     unseen = math.log(2)
     blocks: list[tuple[float, float, str]] = []  # what the tags before a block cost, its score, its text
     words: list[str] = []
@@ -149,13 +167,17 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     doubtful: list[tuple[bool, range, int, int]] = []  # marked or just dear, its blocks, the articles and mains in it
     hidden = articles = mains = 0
 
-    def close() -> None:
+    def inside() -> bool:
+        return bool(elements.known["article"] or elements.known["main"])
+
+    def close(title: bool = False) -> None:
         nonlocal gap, spent
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            blocks.append((gap, len(text.split()) - spent, text))
+            score = len(text.split()) - spent + TITLE * title
+            blocks.append((gap, max(score, 0.1) if inside() else score, text))
             gap = 0.0
-        else:
+        elif not inside():
             gap += spent
         words.clear()
         spent = 0.0
@@ -180,19 +202,19 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             spent += min(costs.get(name, unseen), unseen) / 10
             continue
         if not hidden:
-            close()
+            close(title=bool(m[2]) and name == "h1")
         if m[2]:
             for about in elements.end(name):
                 leave(*about)
-            gap += costs.get(name, unseen)
+            gap += 0 if inside() else costs.get(name, unseen)
             continue
         for about in elements.end_before(name):
             leave(*about)
-        key, mark = marked(name, m[4])
-        cost = costs.get(key, unseen)
-        gap += cost
+        within = inside()
+        key, mark = marked(name, m[4], within)
+        cost = costs.get(key, costs.get(name, unseen))
+        gap += 0 if within else cost
         if name not in EMPTY and not m[4].endswith("/"):
-            within = elements.known["article"] or elements.known["main"]
             hides = name in NO_ARTICLE or (name == "header" and not within)
             dear = cost >= DEAR and not within and name in ("div", "section", "ul", "table")
             elements.start(name, (hides, (mark, len(blocks), articles, mains) if mark or dear else None))

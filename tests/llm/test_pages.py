@@ -49,6 +49,20 @@ def test_marks_hide_neither_the_article_nor_what_follows_an_open_paragraph():
         assert main_text(page, {}) == text, page
 
 
+def test_short_blocks_of_an_article_stay():
+    long = "The text of the page in quite a few more words than the others have."
+    costs = {"div": 0.1, "p": 0.1}
+    for inner, blocks in [
+            (f"<h1>Storm</h1><div class='lead'><figure class='wide'><img src=x><figcaption>Waves</figcaption></figure><p>{long}</p></div><p>End</p>", ["Storm", "Waves", long, "End"]),
+            (f"<ul class='plain'><li>One</li><li class='x'>Two</li></ul><p>{long}</p><table class='t'><tr><td>1</td><td>2</td></tr></table>", ["One", "Two", long, "1", "2"]),
+            (f"<p class='social-history'>{long}</p><div class='related-work'>Others did this</div>", [long, "Others did this"]),
+            (f"<p>{long}</p><div class='comment-list'>I disagree with all of this</div><div class='ad box'>Buy</div><p>End</p>", [long, "End"]),
+            (f"<p title=it's>{long}</p><p class=\"a\"\">Two</p><p data-class='ad'>Three</p>", [long, "Two", "Three"])]:
+        for page in (f"<body><nav>Menu</nav><article>{inner}</article><footer>me</footer>", f"<main>{inner}</main>"):
+            assert main_text(page, {}) == main_text(page, costs) == "\n\n".join(blocks), page
+    assert main_text(f"<h1>Storm</h1><div class='new'><div class='newer'><p>{long}</p></div></div>", {}) == f"Storm\n\n{long}"
+
+
 def test_very_long_page():
     assert len(main_text("<p>" + "word " * 400_000 + "</p>", {})) == 1_999_999
 
