@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.mixing import mix_documents, source_targets
 from starloom.llm.pieces import encode_documents
-from starloom.llm.quality_rules import keep_good_documents, measured
+from starloom.llm.quality_rules import certified_steps, keep_good_documents, measured
 from starloom.llm.sharding import shard_rows
 from starloom.llm.toxicity import fit_severity, score_severity
 from starloom.llm.url_lists import judge_captures
@@ -59,6 +59,15 @@ def test_quality_signals_and_certified_rules(spark, odd):
     assert keep_good_documents(odd, labels.limit(0)).count() == 5
 
 
+def test_certified_rules_keep_their_promise(spark):
+    """Of 40 strata whose good texts would be rejected too often, by 6 to 8 percent, none gets a rule; others do, from few labels."""
+    random = Random(9)
+    rows = [(f"often {s}", i > 0, "a plain text" + " ###" * (i == 0 or random.random() < 0.06 + s / 2000)) for s in range(40) for i in range(600)]
+    rows += [("seldom", i > 20, "a plain text" + " ###" * (i <= 20)) for i in range(170)]
+    labelled = measured(spark.createDataFrame(rows, "stratum string, good boolean, text string"))
+    assert [r["stratum"] for r in certified_steps(labelled).collect()] == ["seldom"]
+
+
 def test_toxic_texts_score_higher(spark, odd):
     docs = spark.range(600).selectExpr("id AS doc_id", "concat('calm text number ', id, if(id % 3 = 0, ' you vile oaf', ' dear reader')) AS text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic").where("doc_id < 400")
