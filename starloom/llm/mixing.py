@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import read, saved, words
+from starloom.llm.common import read, saved, stored, words
 
 MOST_REPEATS = 3
 
@@ -63,10 +63,10 @@ def source_targets(sized: DataFrame) -> DataFrame:
 def with_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``_mix``, the row of ``rates`` for a document's source (null sources meet the null source).
 
-    ``rates`` has one row per source; adaptive execution broadcasts it when it
-    measures small and splits a source that holds many documents otherwise.
+    ``rates`` has one row per source.  It is stored first: Spark then broadcasts it if it is small,
+    so that no text is shuffled, and splits a source that holds many documents otherwise.
     """
-    given = rates.select(F.struct("source", "source_size", "target", "rate").alias("_mix"))
+    given = stored(rates).select(F.struct("source", "source_size", "target", "rate").alias("_mix"))
     return docs.join(given, docs["source"].eqNullSafe(F.col("_mix.source")))
 
 
