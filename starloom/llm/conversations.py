@@ -158,8 +158,8 @@ def find_edits(turns: DataFrame) -> DataFrame:
     """
     columns = ("_id string, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, "
                "cost bigint, audit string")
-    earlier = Window.partitionBy("_id", "role", "_order.digest").orderBy("_order.turn")
-    initial, last = F.substring("role", 1, 1), F.substring(F.rtrim("text", F.lit(" \t\n\x0b\f\r")), -1, 1)
+    earlier = Window.partitionBy("_id", "_order.role", "_order.digest").orderBy("_order.turn")
+    initial, last = F.col("initial"), F.col("last")
     fault = (F.when(last == "", BLANK).when(F.row_number().over(earlier) > 1, DUPLICATE)
              .when(last.isin(".", "!", "?"), FINE).otherwise(TRUNCATED))
     kind = F.concat(F.when(initial.isin("s", "u", "a"), initial).otherwise("-"), fault)
@@ -180,7 +180,9 @@ def find_edits(turns: DataFrame) -> DataFrame:
             illegal = sum(x + y not in ("su", "ua", "au") for x, y in zip(roles, roles[1:]))
             yield (conv_id, gaps, *map(faults.count, (BLANK, DUPLICATE, TRUNCATED)), illegal, *cheapest_edits(turns))
 
-    rows = together(in_order(turns).withColumn("kind", kind).select("_id", "_order", "kind"))
+    ends = in_order(turns).select("_id", "_order", F.substring("role", 1, 1).alias("initial"),
+                                  F.substring(F.rtrim("text", F.lit(" \t\n\x0b\f\r")), -1, 1).alias("last"))
+    rows = together(ends.withColumn("kind", kind).select("_id", "_order", "kind"))
     found = rows.select("_id", "_order.turn", "kind").mapInPandas(lambda batches: frames(summaries(batches), columns), columns)
     return with_conversation(found, turns.schema["conv_id"].dataType.simpleString())
 
