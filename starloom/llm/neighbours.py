@@ -80,7 +80,10 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             full = np.flatnonzero(first[q] < last[q])
             for a, b in zip(first[q, full], last[q, full]):
                 hit[order[a:b]] = True
-        at = np.flatnonzero(hit & (ids != query_ids[q]))
+        other = ids != query_ids[q]
+        at = np.flatnonzero(hit & other)
+        if len(at) < k:  # the probed buckets of a small block may hold too few
+            at = np.flatnonzero(other)
         cosines = (vectors[at] * queries[q]).sum(axis=1)
         if len(at) > k:
             near = cosines >= np.partition(cosines, -k)[-k]
@@ -99,7 +102,7 @@ def usable(rows: DataFrame, vector: str) -> DataFrame:
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int = 5, vector: str = "embedding", how: Hashing = Hashing(),
-            vectors_per_block: int = 16_384, queries_per_block: int = 256) -> DataFrame:
+            vectors_per_block: int = 16_384, queries_per_block: int = 1024) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of each query's ``k`` nearest vectors.
 
     Both inputs have ``vec_id`` and ``vector``, all vectors of one length.  Ties go to the

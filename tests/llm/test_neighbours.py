@@ -33,3 +33,10 @@ def test_few_and_no_rows(spark):
     two = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)], ROWS)
     assert [(r["query_id"], r["vec_id"]) for r in nearest(two, two).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
     assert nearest(two.limit(0), two.limit(0)).count() == 0
+
+
+def test_all_candidates_of_a_small_table_are_found(spark):
+    vectors = [(i, [float(np.cos(i)), float(np.sin(i)), 0.1 * i]) for i in range(6)]
+    table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    found = nearest(table, table).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: 5 for i in range(6)}
