@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return keep_good_documents(docs, read(spark, tables_dir, "labels"))
+    return keep_good_documents(docs, read(spark, tables_dir, "labels"), most_repeated=30)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
