@@ -39,7 +39,7 @@ class MergeEncoder:
     one is full it becomes the old one, and what stays unused is forgotten.
     """
 
-    def __init__(self, model_file: str, max_words: int = 500_000, longest_kept: int = 64):
+    def __init__(self, model_file: str, max_words: int = 150_000, longest_kept: int = 64):
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         usable = [i for i in range(self.library.get_piece_size()) if not (
             self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
