@@ -19,6 +19,8 @@ epoch milliseconds and is converted to a UTC wall-clock timestamp.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,8 +120,8 @@ def lookup_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> Dat
     return lookup_plays_in(events, song_matches(songs, artists))
 
 
-def lookup_plays_in(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """As :func:`lookup_plays`, against a prepared :func:`song_matches` table."""
+def lookup_plays_in(events: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """As :func:`lookup_plays`, against a prepared :func:`song_matches` table; ``keep`` names event columns to add."""
     distinct_plays = plays(events).distinct()
     matched = distinct_plays.join(matches, ["song", "length", "artist"], "left")
     return matched.select(
@@ -129,6 +131,7 @@ def lookup_plays_in(events: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 
