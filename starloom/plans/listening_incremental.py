@@ -9,8 +9,9 @@ file).
 
 Layout under the output folder:
 
-* ``songs``, ``artists`` - loaded once from the catalog before any events,
-  with ``_matches``, the song lookup table every file's plays are matched in;
+* ``songs``, ``artists`` - written from the catalog at every start, before any
+  events, with ``_matches``, the song lookup table that plays are matched in;
+  plays of files committed earlier keep the songs found at that time;
 * ``songplays/<file>/`` and ``time/<file>/`` - one folder per committed
   file; a file's folder is overwritten if the file is loaded again after a
   stop, so a re-run never doubles rows;
@@ -40,6 +41,7 @@ from starloom.session import scratch_path
 from starloom.sources.files import write_partitioned
 
 FILE_ID_SHIFT = 40
+COMMIT = "log_file string, rows_read bigint, loaded boolean"
 
 
 def file_folder(log_file: str) -> str:
@@ -48,17 +50,14 @@ def file_folder(log_file: str) -> str:
     return f"{readable}-{hashlib.sha1(log_file.encode()).hexdigest()[:10]}"
 
 
-def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("recursiveFileLookup", True).parquet(path)
-    except Exception as exc:  # no committed part yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The records kept at ``path``, to which an empty first part is written at every start."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/none")
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def committed_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return _read_parts(spark, f"{out_dir}/_commits")
+def committed_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _records(spark, f"{out_dir}/_commits", COMMIT)
 
 
 def user_candidates(batch: DataFrame) -> DataFrame:
@@ -93,32 +92,24 @@ def load_file(events: DataFrame, log_file: str, out_dir: str, file_number: int,
         new_times = new_times.join(known.select("start_time"), "start_time", "left_anti")
     new_times.write.mode("overwrite").parquet(f"{out_dir}/time/{folder}")
 
-    spark.createDataFrame([(log_file, rows_read, True)], "log_file string, rows_read bigint, loaded boolean") \
+    spark.createDataFrame([(log_file, rows_read, True)], COMMIT) \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_commits/{folder}")
 
 
-def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
-                          max_files: int | None = None) -> DataFrame:
+def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
     """Load event files not yet committed, in file-name order; return the commit records.
 
-    Files that arrived since the last run are landed first.
-
-    ``max_files`` stops after that many files in this run (the rest load on
-    the next run), which is how a stop is simulated.
+    Files that arrived since the last run are landed first.  Every event names its file.
     """
     spark = events.sparkSession
-    if _read_parts(spark, f"{out_dir}/_catalog") is None:
-        L.dim_songs(catalog).write.mode("overwrite").parquet(f"{out_dir}/songs")
-        L.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_dir}/artists")
-        songs, artists = spark.read.parquet(f"{out_dir}/songs"), spark.read.parquet(f"{out_dir}/artists")
-        L.song_matches(songs, artists).write.mode("overwrite").parquet(f"{out_dir}/_matches")
-        spark.createDataFrame([(True,)], "loaded boolean").coalesce(1).write.mode("overwrite").parquet(
-            f"{out_dir}/_catalog")
+    L.dim_songs(catalog).write.mode("overwrite").parquet(f"{out_dir}/songs")
+    L.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_dir}/artists")
+    songs, artists = spark.read.parquet(f"{out_dir}/songs"), spark.read.parquet(f"{out_dir}/artists")
+    L.song_matches(songs, artists).write.mode("overwrite").parquet(f"{out_dir}/_matches")
 
     landing = f"{out_dir}/_landing"
-    arrived, landed = events.select("log_file").distinct(), _read_parts(spark, f"{out_dir}/_landed")
-    if landed is not None:
-        arrived = arrived.join(landed, "log_file", "left_anti")
+    landed = _records(spark, f"{out_dir}/_landed", "log_file string")
+    arrived = events.select("log_file").distinct().join(landed, "log_file", "left_anti")
     new_files = [r[0] for r in arrived.collect()]
     if new_files:
         # a landing that was interrupted before its record was written replaces the same folders
@@ -128,21 +119,16 @@ def resume_listening_load(events: DataFrame, catalog: DataFrame, out_dir: str,
             f"{out_dir}/_landed")
     events = spark.read.schema(events.schema).parquet(landing)
     all_files = [r[0] for r in events.select("log_file").distinct().orderBy("log_file").collect()]
-    done = committed_files(spark, out_dir)
-    finished = {r[0] for r in done.select("log_file").collect()} if done is not None else set()
-    pending = [f for f in all_files if f not in finished]
-    if max_files is not None:
-        pending = pending[:max_files]
-    committed = sorted(finished)
-    for number, log_file in enumerate(pending, start=len(finished) + 1):
+    committed = sorted(r[0] for r in committed_files(spark, out_dir).select("log_file").collect())
+    pending = [f for f in all_files if f not in committed]
+    for number, log_file in enumerate(pending, start=len(committed) + 1):
         load_file(events, log_file, out_dir, number, committed)
         committed.append(log_file)
 
-    if max_files is None or len(finished) + len(pending) == len(all_files):
-        candidates = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/user_candidates")
-        users = first_per_key(candidates, ["user_id"], [By("play_order")]).drop("play_order")
-        users.write.mode("overwrite").parquet(f"{out_dir}/users")
-    return committed_files(spark, out_dir).select("log_file", "rows_read", "loaded")
+    candidates = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/user_candidates")
+    users = first_per_key(candidates, ["user_id"], [By("play_order")]).drop("play_order")
+    users.write.mode("overwrite").parquet(f"{out_dir}/users")
+    return committed_files(spark, out_dir)
 
 
 def read_loaded_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:

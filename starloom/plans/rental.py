@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import interval_excess
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.keys import merge_by_key
 from starloom.operators.quality import (domain_violations, key_violations,
                                         orphan_rows, write_violations)
@@ -27,8 +26,6 @@ from starloom.plans.common import MONEY, Tables
 from starloom.session import scratch_path
 from starloom.sources.files import write_partitioned
 
-SMALL_TABLE_BOUND = 100_000
-
 # Film ratings allowed by the rental schema.
 RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
 
@@ -164,8 +161,7 @@ def capitalized(c: Column) -> Column:
 
 
 def _film_list(films, film_cast, actors, cast_name: Column) -> DataFrame:
-    names = bounded_broadcast(
-        actors.select("actor_id", cast_name.alias("cast_name")), SMALL_TABLE_BOUND)
+    names = actors.select("actor_id", cast_name.alias("cast_name"))
     cast_text = (film_cast.select("actor_id", "film_id").join(names, "actor_id")
                  .groupBy("film_id")
                  .agg(F.array_join(F.sort_array(F.collect_list("cast_name")), ", ").alias("actors")))
@@ -196,14 +192,11 @@ def sales_by_film_category(payments, rentals, film_copies, films) -> DataFrame:
 
 def sales_by_store(payments, rentals, film_copies, stores, staff) -> DataFrame:
     per_store = payment_films(payments, rentals, film_copies).groupBy("store_id").agg(_revenue("total_sales"))
-    labels = bounded_broadcast(
-        stores.join(staff.select(F.col("staff_id").alias("manager_staff_id"),
-                                 F.col("first_name"), F.col("last_name")),
-                    "manager_staff_id", "left")
-        .select("store_id", "city", "country",
-                F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
-                _full_name("first_name", "last_name").alias("manager")),
-        SMALL_TABLE_BOUND)
+    managers = staff.select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name")
+    labels = stores.join(managers, "manager_staff_id", "left").select(
+        "store_id", "city", "country",
+        F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
+        _full_name("first_name", "last_name").alias("manager"))
     return (per_store.join(labels, "store_id")
             .orderBy(F.col("country").asc_nulls_last(), F.col("city").asc_nulls_last(), "store_id")
             .select("store_id", "store", "manager", "total_sales"))

@@ -7,10 +7,9 @@ the fact needs no lookup join to find its keys: it only has to prove that
 every referenced row exists, which semi joins do without widening rows.
 
 Sizes that shape the plans: the date dimension is bounded by the calendar
-(one row per day with a payment) and is broadcast; stores are checked to
-be small before broadcasting; customers, movies and the fact grow with the
-data and are joined by shuffle unless adaptive execution finds them small
-at runtime.
+(one row per day with a payment) and is broadcast; stores, customers, movies
+and the fact are joined by shuffle unless adaptive execution finds them
+small at runtime, as it does the stores.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.quality import key_violations
 from starloom.operators.topk import top_k
 from starloom.plans.common import MONEY, Tables, WriteLog
@@ -28,7 +26,6 @@ from starloom.session import scratch_path
 
 AS_OF = dt.date(2020, 3, 1)
 OPEN_END = dt.date(9999, 12, 31)
-STORE_BOUND = 100_000
 
 
 # --- dimensions -------------------------------------------------------------
@@ -75,10 +72,9 @@ def dim_movie(films: DataFrame) -> DataFrame:
 
 def dim_store(stores: DataFrame, staff: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Each store with its address and its manager's name."""
-    managers = bounded_broadcast(
-        staff.select(F.col("staff_id").alias("manager_staff_id"),
-                     F.col("first_name").alias("manager_first_name"),
-                     F.col("last_name").alias("manager_last_name")), STORE_BOUND)
+    managers = staff.select(F.col("staff_id").alias("manager_staff_id"),
+                            F.col("first_name").alias("manager_first_name"),
+                            F.col("last_name").alias("manager_last_name"))
     return stores.join(managers, "manager_staff_id", "left").select(
         F.col("store_id").alias("store_key"),
         "store_id", "address", "address2", "district", "city", "country", "postal_code",
@@ -101,7 +97,7 @@ def fact_sales(payments: DataFrame, rentals: DataFrame, film_copies: DataFrame,
         .join(film_copies.select("inventory_id", "film_id", "store_id"), "inventory_id")
         .join(films.select("film_id"), "film_id", "left_semi")
         .join(renters.select("customer_id"), "customer_id", "left_semi")
-        .join(bounded_broadcast(stores.select("store_id"), STORE_BOUND), "store_id", "left_semi")
+        .join(stores.select("store_id"), "store_id", "left_semi")
     )
     return sales.select(
         F.col("payment_id").alias("sales_key"),
@@ -210,7 +206,7 @@ def revenue_by_month(star: RentalStar) -> DataFrame:
 
 
 def _month_store_country(star: RentalStar) -> DataFrame:
-    stores = bounded_broadcast(star.dim_store.select("store_key", "country"), STORE_BOUND)
+    stores = star.dim_store.select("store_key", "country")
     return (star.fact_sales
             .join(F.broadcast(star.dim_date.select("date_key", "month")), "date_key")
             .join(stores, "store_key"))
