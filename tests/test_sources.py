@@ -1,4 +1,5 @@
 import gzip
+from pathlib import Path
 
 from starloom.sources import catalog, files
 from starloom.sources.tables import LISTEN_EVENTS, SONG_CATALOG
@@ -89,3 +90,19 @@ def test_a_dominant_partition_value_is_written_by_several_tasks(spark, tmp_path)
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(list((tmp_path / "t" / "month=1").glob("*.parquet"))) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
+def test_small_partitions_read_back_as_written(spark, tmp_path):
+    rows = spark.createDataFrame([(f"S{i}", f"title {i}", a, y, float(i)) for i, (a, y) in enumerate(
+        [("A1", 1990), ("A1", 1990), ("A1", 0), ("a/b=c %d:é [x]^{y}", 2001), ("A2", None), (None, 1990)])],
+        "song_id string, title string, artist_id string, year int, duration double")
+    path, columns = str(tmp_path / "songs table"), ["year", "artist_id"]
+    by_spark = str(tmp_path / "by_spark")
+    rows.write.partitionBy(*columns).parquet(by_spark)
+    for part in (rows.limit(3), rows):  # the second write replaces the first
+        assert files.write_small_partitions(part, path, columns) == part.count()
+        back = spark.read.parquet(path)
+        assert sorted(map(tuple, back.select(rows.columns).collect()), key=str) == sorted(map(tuple, part.collect()), key=str)
+    folders = lambda root: {p.parent.relative_to(root) for p in Path(root).rglob("part-*.parquet")}
+    assert folders(path) == folders(by_spark)
+    assert files.write_small_partitions(rows.limit(0), path, columns) == 0
