@@ -152,17 +152,15 @@ def with_failed_rules(docs: DataFrame, steps: DataFrame, stratum: Column) -> Dat
             .withColumn("_failed", F.coalesce(failed, F.array().cast("array<string>"))).drop("_stratum", "_step"))
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame, stratum: str, most_labelled: int = 50_000) -> DataFrame:
-    """The rows of up to ``most_labelled`` documents with a quality label (1 good, 0 bad), with ``stratum`` and ``good``.
+def labelled_rows(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """The rows of all documents with a quality label (1 good, 0 bad), with ``stratum`` and ``good``.
 
-    They are taken in the order of a hash of their id.  Rows without an id or a label and
-    documents with contradictory labels are left out.
+    Rows without an id or a label and documents with contradictory labels are left out.
     """
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("_low"), F.max("quality").alias("_high")).where("_low = _high")
-             .select("doc_id", (F.col("_low") == 1).alias("good"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    return docs.withColumn("stratum", F.col(stratum)).join(F.broadcast(known), "doc_id")
+             .select("doc_id", (F.col("_low") == 1).alias("good")))
+    return docs.withColumn("stratum", F.col(stratum)).join(known, "doc_id")
 
 
 def repetitive(signals: Column, most: int = 30) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.mixing import mix_documents, source_targets
 from starloom.llm.pieces import encode_documents
-from starloom.llm.quality_rules import certified_steps, keep_good_documents, measured
+from starloom.llm.quality_rules import certified_steps, keep_good_documents, labelled_rows, measured
 from starloom.llm.sharding import shard_rows
 from starloom.llm.toxicity import fit_severity, score_severity
 from starloom.llm.url_lists import judge_captures
@@ -68,6 +68,12 @@ def test_certified_rules_keep_their_promise(spark):
     assert [r["stratum"] for r in certified_steps(labelled).collect()] == ["seldom"]
 
 
+def test_every_label_counts(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    assert labelled_rows(docs, labels, "lang").count() == 60_000
+
+
 def test_toxic_texts_score_higher(spark, odd):
     docs = spark.range(600).selectExpr("id AS doc_id", "concat('calm text number ', id, if(id % 3 = 0, ' you vile oaf', ' dear reader')) AS text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic").where("doc_id < 400")
