@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import WORD, let, read, saved, words
+from starloom.llm.common import WORD, let, read, saved, stored, words
 
 WINDOW = 8
 
@@ -176,10 +176,11 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     signals and stay; a null stratum counts as a stratum of its own.  Whole texts count,
     however long.  Repeated rows are judged alike.  An empty table stays empty.
     """
-    sample = measured(labelled_rows(docs.select("doc_id", stratum, "text"), labels, stratum))
-    steps = saved(certified_steps(sample))
+    # stored with their texts, documents are measured once, and matching them with the labels moves no text
+    rows = stored(measured(docs))
+    steps = saved(certified_steps(labelled_rows(rows.select("doc_id", stratum, "_signals"), labels, stratum)))
     good = (F.size("_failed") == 0) & ~repetitive(F.col("_signals"), most_repeated)
-    return with_failed_rules(measured(docs), steps, F.col(stratum)).where(good).select(*[f"`{c}`" for c in docs.columns])
+    return with_failed_rules(rows, steps, F.col(stratum)).where(good).select(*[f"`{c}`" for c in docs.columns])
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
