@@ -3,9 +3,11 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.keys import By, first_per_key
 from starloom.plans import churn, clickstream, listening, modeling, rental, rental_star, weblog
+from starloom.plans.audience import songs_in_sessions
 from starloom.plans.common import Tables
 
 WRITING = {"build_rental_star", "build_listening_star_lookup", "build_listening_star_staged",
@@ -66,3 +68,13 @@ def test_top_k_keeps_k_rows_per_partition(spark, tables01):
 
 def test_date_dimension_is_broadcast(spark, tables01):
     assert "BroadcastHashJoin" in _plan(rental_star.run_revenue_by_month(spark, tables01))
+
+
+def test_songs_of_sessions_are_deduplicated_by_number(spark):
+    heard = spark.createDataFrame([("7", 1, "a", "x")] * 2 + [(None, 1, "a", "x"), ("7", 1, "a", "y")],
+                                  "userId string, sessionId bigint, artist string, song string")
+    songs = spark.createDataFrame([("a", "x", 5)], "artist string, song string, id bigint")
+    found = songs_in_sessions(heard, F.broadcast(songs))
+    assert sorted(map(tuple, found.collect()), key=str) == [("7", 1, 5), (None, 1, 5)]
+    shuffles = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("song#" in line for line in shuffles)
