@@ -5,7 +5,8 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import By, first_per_key
+from starloom.operators.keys import By, distinct_rows, first_per_key
+from starloom.operators.quality import repeated_key_rows
 from starloom.plans import churn, clickstream, listening, modeling, rental, rental_star, weblog
 from starloom.plans.audience import songs_in_sessions
 from starloom.plans.common import Tables
@@ -78,3 +79,15 @@ def test_songs_of_sessions_are_deduplicated_by_number(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [("7", 1, 5), (None, 1, 5)]
     shuffles = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("song#" in line for line in shuffles)
+
+
+def _before_first_shuffle(df) -> str:
+    return _plan(df).split("Exchange")[-1]
+
+
+def test_star_tables_are_compared_in_bounded_partitions(spark, tables01):
+    t = Tables(spark, tables01)
+    star = listening.lookup_star(t.listen_events, t.song_catalog, numbered=False)
+    times = _plan(repeated_key_rows(star["time"], ["start_time"]))
+    assert "REPARTITION_BY_NUM" in times and "ENSURE_REQUIREMENTS" not in times
+    assert "HashAggregate" not in _before_first_shuffle(distinct_rows(listening.plays(t.listen_events)))
