@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import By, distinct_rows, first_per_key
 from starloom.operators.quality import repeated_key_rows
 from starloom.plans import churn, clickstream, listening, modeling, rental, rental_star, weblog
-from starloom.plans.audience import songs_in_sessions
+from starloom.plans.audience import page_transitions, songs_in_sessions
 from starloom.plans.common import Tables
 
 WRITING = {"build_rental_star", "build_listening_star_lookup", "build_listening_star_staged",
@@ -91,3 +91,8 @@ def test_star_tables_are_compared_in_bounded_partitions(spark, tables01):
     times = _plan(repeated_key_rows(star["time"], ["start_time"]))
     assert "REPARTITION_BY_NUM" in times and "ENSURE_REQUIREMENTS" not in times
     assert "HashAggregate" not in _before_first_shuffle(distinct_rows(listening.plays(t.listen_events)))
+
+
+def test_page_transitions_deal_events_by_session_once(spark, tables01):
+    plan = _plan(page_transitions(Tables(spark, tables01).listen_events))
+    assert plan.count("hashpartitioning(userId") == 1 and "HashAggregate" not in plan.split("Exchange")[-1]
