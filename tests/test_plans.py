@@ -96,3 +96,7 @@ def test_star_tables_are_compared_in_bounded_partitions(spark, tables01):
 def test_page_transitions_deal_events_by_session_once(spark, tables01):
     plan = _plan(page_transitions(Tables(spark, tables01).listen_events))
     assert plan.count("hashpartitioning(userId") == 1 and "HashAggregate" not in plan.split("Exchange")[-1]
+
+
+def test_repeated_events_meet_before_they_are_compared(spark, tables01):
+    assert "HashAggregate" not in _before_first_shuffle(clickstream.dedupe_events(Tables(spark, tables01).listen_events))
