@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.common import read, saved, slices
@@ -214,10 +214,14 @@ def drop_near_copies(docs: DataFrame, n_words: int = 5, similarity: float = 0.8)
     """
     groups = near_copy_groups(docs, n_words, similarity).where("group is not null")
     kept = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("k"))
-    kept = kept.select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", text_key())
-    one_each = (keyed.join(kept, (keyed["_text_key"] == kept["_key"]) & keyed["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
-                .dropDuplicates(["_text_key", "doc_id"]).drop("_text_key"))
+    # one key without nulls for both steps, so that whole texts are shuffled once
+    key = ["_text_key", "_id", "_no_id"]
+
+    def keyed(rows: DataFrame, text: Column) -> DataFrame:
+        return rows.withColumns({"_text_key": text, "_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_no_id": F.col("doc_id").isNull()})
+
+    kept = keyed(kept.select("k.*"), F.col("text_key")).select(key)
+    one_each = keyed(docs, text_key()).join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)
     return one_each.unionAll(docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
 
 

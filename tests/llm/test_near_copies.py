@@ -76,3 +76,11 @@ def test_pruning_bounds_and_pieces():
     assert 0 < least_matches(20, 0.8) < 16 and least_matches(160, 0.8) > 90
     text = " ".join(f"Word{i}" for i in range(500_000))
     assert len(shingle_set(text, 2)) == 499_999
+
+
+def test_texts_are_shuffled_once_to_keep_one_of_each_group(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (None, "u v w x y z")], "doc_id bigint, text string")
+    kept = drop_near_copies(docs)
+    above_the_join = kept._jdf.queryExecution().executedPlan().toString().split("LeftSemi")[0]
+    assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
+    assert sorted(r["text"] for r in kept.collect()) == ["a b c d e f", "u v w x y z"]
