@@ -23,10 +23,12 @@ EVENT_PATHS = {name: (f"$.{name}", kind) for name, kind in EVENT_FIELDS}
 def build_star_from_files(spark: SparkSession, log_root: str, song_root: str, out_dir: str) -> DataFrame:
     """Write the lookup-profile star of all JSON files below the two folders; return the rows of each table.
 
+    Files may be gzipped.  A daily file may also be a folder of its name with files ``part-*``, as Spark writes it.
     The typed copies of the raw files stay beside the star, in ``raw_events`` and ``raw_catalog``.
     """
     schema = ", ".join(map(" ".join, EVENT_FIELDS))
-    events = read_json_tree(spark, log_root, schema).withColumn("log_file", file_below(log_root))
+    daily_file = F.regexp_replace(file_below(log_root), r"(\.gz|/part-[^/]*)$", "")
+    events = read_json_tree(spark, log_root, schema).withColumn("log_file", daily_file)
     write_parquet(events, f"{out_dir}/raw_events")
     write_parquet(read_json_tree(spark, song_root, SONG_CATALOG), f"{out_dir}/raw_catalog")
     return build_listening_star_lookup(spark.read.parquet(f"{out_dir}/raw_events"),
