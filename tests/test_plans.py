@@ -5,6 +5,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.clustered import last_arranged
 from starloom.operators.keys import By, distinct_rows, first_per_key
 from starloom.operators.quality import repeated_key_rows
 from starloom.plans import churn, clickstream, listening, modeling, rental, rental_star, weblog
@@ -100,3 +101,15 @@ def test_page_transitions_deal_events_by_session_once(spark, tables01):
 
 def test_repeated_events_meet_before_they_are_compared(spark, tables01):
     assert "HashAggregate" not in _before_first_shuffle(clickstream.dedupe_events(Tables(spark, tables01).listen_events))
+
+
+def _shuffles(df) -> list[str]:
+    planned = df.select("*")  # a table that has run shows its first plan as well
+    return [line for line in _plan(planned).splitlines() if "Exchange " in line]
+
+
+def test_rows_of_keyed_tables_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("7", 1, "a"), ("7", 1, "b"), ("7", 2, "a"), (None, 1, "a")], "user string, item int, song string")
+    kept = last_arranged(rows, ["user", "item"], [By("song")], ["user"])
+    assert sorted(map(tuple, kept.collect()), key=str) == [("7", 1, "b"), ("7", 2, "a"), (None, 1, "a")]
+    assert len(_shuffles(kept)) == 1 and "rangepartitioning" in _shuffles(kept)[0]
