@@ -11,6 +11,7 @@ from starloom.operators.quality import repeated_key_rows
 from starloom.plans import churn, clickstream, listening, modeling, rental, rental_star, weblog
 from starloom.plans.audience import page_transitions, songs_in_sessions
 from starloom.plans.common import Tables
+from starloom.plans.recommendations import play_counts
 
 WRITING = {"build_rental_star", "build_listening_star_lookup", "build_listening_star_staged",
            "build_listening_lake", "upsert_user_levels", "stage_listen_events", "stage_song_catalog",
@@ -113,3 +114,10 @@ def test_rows_of_keyed_tables_are_shuffled_once(spark):
     kept = last_arranged(rows, ["user", "item"], [By("song")], ["user"])
     assert sorted(map(tuple, kept.collect()), key=str) == [("7", 1, "b"), ("7", 2, "a"), (None, 1, "a")]
     assert len(_shuffles(kept)) == 1 and "rangepartitioning" in _shuffles(kept)[0]
+
+
+def test_plays_are_counted_without_shuffling_whole_rows(spark):
+    rows = [("7", "a", "x", "there", None), ("7", "a", "x", "there", None), ("7", "a", "x", None, "there"), ("8", "a", "x", None, None)]
+    counts = play_counts(spark.createDataFrame(rows, "userId string, artist string, song string, location string, userAgent string"))
+    assert sorted(map(tuple, counts.collect())) == [("7", "a", "x", 2.0), ("8", "a", "x", 1.0)]
+    assert len(_shuffles(counts)) == 1
